@@ -9,12 +9,13 @@ from quakelake import domain, schemas
 from quakelake.functions.parsing import strict_date, to_number
 from quakelake.operators.joins import broadcast_if_small
 
-# Source order of records: files by landing time then name, lines by number.
-SOURCE_ORDER = [
-    F.col("_landed_at").asc_nulls_last(),
-    F.col("_src_file").asc(),
-    F.col("_src_line").asc(),
-]
+def source_order() -> list[Column]:
+    """Source order of records: files by landing time then name, lines by number."""
+    return [
+        F.col("_landed_at").asc_nulls_last(),
+        F.col("_src_file").asc(),
+        F.col("_src_line").asc(),
+    ]
 
 
 def type_records(bronze: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def keep_first(valid: DataFrame, keys: list[str] = schemas.EVENT_KEY) -> DataFra
     partial top-1 per key before the shuffle, so even a key with a huge
     number of copies sends at most one row per map task.
     """
-    w = Window.partitionBy(*keys).orderBy(*SOURCE_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*source_order())
     return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

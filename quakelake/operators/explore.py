@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake import domain
-from quakelake.operators.marts import STRONGEST_FIRST
+from quakelake.operators.marts import event_key_order, strongest_first
 
 
 @dataclass(frozen=True)
@@ -298,7 +298,7 @@ def top_recent_states(
 
 def top_events(selected: DataFrame, k: int = 25) -> DataFrame:
     """The k strongest selected events."""
-    return selected.orderBy(*STRONGEST_FIRST).limit(k).select(
+    return selected.orderBy(*strongest_first()).limit(k).select(
         "fecha_local",
         "magnitud",
         "clasificacion_magnitud",
@@ -315,7 +315,7 @@ def map_markers(selected: DataFrame, cap: int | None = domain.MARKER_CAP) -> Dat
 
     ``cap=None`` is the cluster mode: every selected event gets a marker.
     """
-    ordered = selected.orderBy(*STRONGEST_FIRST)
+    ordered = selected.orderBy(*strongest_first())
     if cap is not None:
         ordered = ordered.limit(cap)
     m = F.col("magnitud")

@@ -36,14 +36,15 @@ def gold_regional(silver: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.GOLD_REGIONAL)
 
 
-# Stored order of the regional table (most active groups first, key as tie-break).
-GOLD_REGIONAL_ORDER = [
-    F.col("total_sismos").desc(),
-    F.col("estado").asc(),
-    F.col("region_sismica").asc(),
-    F.col("zona_geografica").asc(),
-    F.col("anio").asc(),
-]
+def gold_regional_order() -> list[Column]:
+    """Stored order of the regional table: most active groups first, key as tie-break."""
+    return [
+        F.col("total_sismos").desc(),
+        F.col("estado").asc(),
+        F.col("region_sismica").asc(),
+        F.col("zona_geografica").asc(),
+        F.col("anio").asc(),
+    ]
 
 
 def gold_temporal(silver: DataFrame) -> DataFrame:
@@ -69,14 +70,22 @@ def gold_significant(silver: DataFrame, min_magnitude: float = domain.SIGNIFICAN
     return schemas.conform(flag_tsunami(add_distance(sig)), schemas.GOLD_SIGNIFICANT)
 
 
-# Strongest first; the event key breaks ties so the order is total.
-STRONGEST_FIRST = [
-    F.col("magnitud").desc_nulls_last(),
-    F.col("fecha_local").asc_nulls_first(),
-    F.col("hora_local").asc_nulls_first(),
-    F.col("latitud").asc_nulls_first(),
-    F.col("longitud").asc_nulls_first(),
-]
+def strongest_first() -> list[Column]:
+    """Strongest first; the event key breaks ties so the order is total."""
+    return [
+        F.col("magnitud").desc_nulls_last(),
+        *event_key_order(),
+    ]
+
+
+def event_key_order() -> list[Column]:
+    """Event key ascending, NULLs first."""
+    return [
+        F.col("fecha_local").asc_nulls_first(),
+        F.col("hora_local").asc_nulls_first(),
+        F.col("latitud").asc_nulls_first(),
+        F.col("longitud").asc_nulls_first(),
+    ]
 
 
 def gold_annual(silver: DataFrame) -> DataFrame:

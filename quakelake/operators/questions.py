@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quakelake import domain
 from quakelake.functions.rounding import round_half_up
-from quakelake.operators.marts import STRONGEST_FIRST
+from quakelake.operators.marts import event_key_order, strongest_first
 
 
 def top_states_since(regional: DataFrame, since: int = domain.RECENT_SINCE_YEAR, k: int = 10) -> DataFrame:
@@ -71,7 +71,7 @@ def region_risk_significant(significant: DataFrame) -> DataFrame:
 
 def strongest_events(significant: DataFrame, k: int = 10) -> DataFrame:
     """The k strongest events with state, region, depth and distance."""
-    return significant.orderBy(*STRONGEST_FIRST).limit(k).select(
+    return significant.orderBy(*strongest_first()).limit(k).select(
         "fecha_local", "magnitud", "estado", "region_sismica", "profundidad_km", "distancia_cdmx_km"
     )
 
@@ -115,7 +115,7 @@ def tsunami_candidates(significant: DataFrame) -> DataFrame:
     """Events flagged as possible tsunami sources, strongest first."""
     return (
         significant.where(F.col("tsunami_probable"))
-        .orderBy(*STRONGEST_FIRST)
+        .orderBy(*strongest_first())
         .select("fecha_local", "magnitud", "estado", "profundidad_km", "latitud", "longitud")
     )
 
@@ -125,6 +125,6 @@ def known_date_events(significant: DataFrame, dates: list[str] = domain.KNOWN_DA
     wanted = [F.lit(d).cast("date") for d in dates]
     return (
         significant.where(F.col("fecha_local").isin(wanted))
-        .orderBy(F.col("fecha_local").asc(), *STRONGEST_FIRST[:1], *STRONGEST_FIRST[2:])
+        .orderBy(F.col("fecha_local").asc(), F.col("magnitud").desc_nulls_last(), *event_key_order()[1:])
         .select("fecha_local", "magnitud", "estado", "region_sismica")
     )

@@ -94,7 +94,7 @@ def _write_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame,
 def gold_regional(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Seismicity per state and year, stored most active first."""
     df = CatalogBuild(spark, source_dir).gold_regional
-    return _write_gold(spark, source_dir, "gold_regional", df, schemas.GOLD_REGIONAL, root, marts.GOLD_REGIONAL_ORDER)
+    return _write_gold(spark, source_dir, "gold_regional", df, schemas.GOLD_REGIONAL, root, marts.gold_regional_order())
 
 
 def gold_temporal(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def gold_temporal(spark: SparkSession, source_dir: str, root: str | None = None)
 def gold_significant(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Significant events with distance and tsunami flag, stored strongest first."""
     df = CatalogBuild(spark, source_dir).gold_significant
-    return _write_gold(spark, source_dir, "gold_significant", df, schemas.GOLD_SIGNIFICANT, root, marts.STRONGEST_FIRST)
+    return _write_gold(spark, source_dir, "gold_significant", df, schemas.GOLD_SIGNIFICANT, root, marts.strongest_first())
 
 
 def gold_annual(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

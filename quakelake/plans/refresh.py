@@ -18,13 +18,13 @@ from quakelake.operators import marts
 from quakelake.plans.build import CatalogBuild, CleanedLayers
 from quakelake.sources import layers
 
-# Gold builders, their schemas and stored order, by job name.
+# Gold builders, their schemas and (a function giving) their stored order, by job name.
 GOLD_BUILDERS = {
-    "gold_regional": (marts.gold_regional, schemas.GOLD_REGIONAL, marts.GOLD_REGIONAL_ORDER),
+    "gold_regional": (marts.gold_regional, schemas.GOLD_REGIONAL, marts.gold_regional_order),
     "gold_temporal": (marts.gold_temporal, schemas.GOLD_TEMPORAL, None),
-    "gold_significant": (marts.gold_significant, schemas.GOLD_SIGNIFICANT, marts.STRONGEST_FIRST),
-    "gold_annual": (marts.gold_annual, schemas.GOLD_ANNUAL, ["anio"]),
-    "gold_monthly": (marts.gold_monthly, schemas.GOLD_MONTHLY, ["anio", "mes"]),
+    "gold_significant": (marts.gold_significant, schemas.GOLD_SIGNIFICANT, marts.strongest_first),
+    "gold_annual": (marts.gold_annual, schemas.GOLD_ANNUAL, lambda: ["anio"]),
+    "gold_monthly": (marts.gold_monthly, schemas.GOLD_MONTHLY, lambda: ["anio", "mes"]),
 }
 
 
@@ -33,7 +33,7 @@ def publish_gold(silver: DataFrame, lake: LakeLayout) -> dict[str, str]:
     written = {}
     for job, (builder, _ddl, order) in GOLD_BUILDERS.items():
         path = lake.gold(GOLD_TABLES[job])
-        layers.write_table(builder(silver), path, order)
+        layers.write_table(builder(silver), path, order() if order else None)
         written[GOLD_TABLES[job]] = path
     return written
 
