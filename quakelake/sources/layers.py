@@ -43,7 +43,8 @@ def read_layer(spark: SparkSession, path: str, ddl: str, columns: list | None =
     return df.select(*columns) if columns else df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +62,7 @@ def register_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     counts = []
     for name, path in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             continue
         spark.catalog.createTable(name, path=path, source="parquet")
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas"))
