@@ -108,9 +108,22 @@ def add_lineage(records: DataFrame, ingest_ts: str, layer: str = "bronze") -> Da
     return records.withColumns({"ingesta_ts": F.lit(ingest_ts), "capa": F.lit(layer)})
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large catalog is read in many splits already and is left alone; a
+    small one stored as a single Parquet row group would otherwise be
+    parsed by a single task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def bronze_records(lines: DataFrame, ingest_ts: str) -> DataFrame:
     """Bronze: every record of every file, all fields strings, with lineage."""
-    text = decode_lines(lines)
+    text = decode_lines(spread_lines(lines))
     records = parse_records(text, header_layouts(text))
     out = add_lineage(add_partition_year(records), ingest_ts)
     return out.select(

@@ -9,6 +9,8 @@ written Silver (with its year partitions) rather than re-deriving it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +30,36 @@ GOLD_BUILDERS = {
 }
 
 
+def run_together(*tasks) -> list:
+    """Run independent Spark jobs from parallel driver threads and wait for all.
+
+    Spark schedules concurrent jobs of one session side by side, so small
+    independent writes share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def publish_gold(silver: DataFrame, lake: LakeLayout) -> dict[str, str]:
-    """Write the five Gold tables from Silver; returns table name -> path."""
-    written = {}
-    for job, (builder, _ddl, order) in GOLD_BUILDERS.items():
-        path = lake.gold(GOLD_TABLES[job])
-        layers.write_table(builder(silver), path, order() if order else None)
-        written[GOLD_TABLES[job]] = path
+    """Write the five Gold tables from Silver (concurrently); returns table name -> path."""
+    written = {GOLD_TABLES[job]: lake.gold(GOLD_TABLES[job]) for job in GOLD_BUILDERS}
+
+    def writer(job):
+        builder, _ddl, order = GOLD_BUILDERS[job]
+        return lambda: layers.write_table(builder(silver), lake.gold(GOLD_TABLES[job]), order() if order else None)
+
+    run_together(*[writer(job) for job in GOLD_BUILDERS])
     return written
 
 
 def publish_silver(spark: SparkSession, bronze: DataFrame, files: DataFrame, lake: LakeLayout) -> DataFrame:
-    """Write Silver and rejects from Bronze; returns the written Silver."""
+    """Write Silver and rejects from Bronze (concurrently); returns the written Silver."""
     cleaned = CleanedLayers.from_bronze(bronze, files)
-    layers.write_partitioned(cleaned.silver, lake.silver, "anio")
-    layers.write_table(cleaned.rejects, lake.rejects)
+    run_together(
+        lambda: layers.write_partitioned(cleaned.silver, lake.silver, "anio"),
+        lambda: layers.write_table(cleaned.rejects, lake.rejects),
+    )
     return layers.read_layer(spark, lake.silver, schemas.SILVER)
 
 
@@ -55,11 +72,13 @@ def refresh_catalog(spark: SparkSession, source_dir: str, root: str | None = Non
     lake = LakeLayout(root or default_root(spark, source_dir))
     build = CatalogBuild(spark, source_dir, run_timestamp())
 
-    layers.write_json(build.manifest, lake.manifest)
-    layers.write_partitioned(build.bronze, lake.bronze, "anio_evento")
-    bronze = layers.read_layer(spark, lake.bronze, schemas.BRONZE)
-    silver = publish_silver(spark, bronze, build.files, lake)
-    gold_paths = publish_gold(silver, lake)
+    def layers_chain() -> dict[str, str]:
+        layers.write_partitioned(build.bronze, lake.bronze, "anio_evento")
+        bronze = layers.read_layer(spark, lake.bronze, schemas.BRONZE)
+        return publish_gold(publish_silver(spark, bronze, build.files, lake), lake)
+
+    # The manifest does not feed any layer, so it is written alongside them.
+    _, gold_paths = run_together(lambda: layers.write_json(build.manifest, lake.manifest), layers_chain)
 
     counts = [
         _count(spark, "manifest", spark.read.schema(schemas.struct(schemas.MANIFEST)).json(lake.manifest)),
@@ -76,6 +95,13 @@ def refresh_catalog(spark: SparkSession, source_dir: str, root: str | None = Non
     return out
 
 
+def read_gold(spark: SparkSession, lake: LakeLayout) -> dict[str, DataFrame]:
+    """The written Gold tables by job name (gold_regional, gold_temporal, ...)."""
+    return {
+        job: layers.read_layer(spark, lake.gold(GOLD_TABLES[job]), ddl) for job, (_b, ddl, _o) in GOLD_BUILDERS.items()
+    }
+
+
 def register_gold_tables(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     """Register every present Gold table as an external catalog table; row counts by name."""
     return layers.register_tables(spark, {name: lake.gold(name) for name in GOLD_TABLES.values()})
