@@ -20,11 +20,21 @@ from quakelake.sources import inputs
 class CatalogBuild:
     """Bronze, Silver, rejects and Gold of one source folder, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, ingest_ts: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None, ingest_ts: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.ingest_ts = ingest_ts or run_timestamp()
 
+    @classmethod
+    def from_frames(
+        cls, spark: SparkSession, lines: DataFrame, files: DataFrame, ingest_ts: str | None = None
+    ) -> "CatalogBuild":
+        """A build over given catalog lines and delivery log instead of a source folder."""
+        build = cls(spark, None, ingest_ts)
+        build.__dict__["lines"] = lines
+        build.__dict__["files"] = files
+        return build
+
     @cached_property
     def lines(self) -> DataFrame:
         return inputs.read_catalog_lines(self.spark, self.source_dir)

@@ -18,7 +18,7 @@ from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_timestamp
 from quakelake.operators import marts
 from quakelake.plans.build import CatalogBuild, CleanedLayers
-from quakelake.sources import layers
+from quakelake.sources import layers, raw_files
 
 # Gold builders, their schemas and (a function giving) their stored order, by job name.
 GOLD_BUILDERS = {
@@ -70,7 +70,32 @@ def _count(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def refresh_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild every layer from the delivered files; one row per written table with its row count."""
     lake = LakeLayout(root or default_root(spark, source_dir))
-    build = CatalogBuild(spark, source_dir, run_timestamp())
+    return refresh_build(spark, CatalogBuild(spark, source_dir, run_timestamp()), lake)
+
+
+def refresh_from_files(
+    spark: SparkSession, paths: str | list[str], root: str, fuente: str | None = None, doi: str | None = None
+) -> DataFrame:
+    """Rebuild every layer from delivered CSV files in storage.
+
+    The delivery log is taken from the files themselves: landing time is the
+    file's modification time; the publishing network and dataset id are
+    given by the caller.
+    """
+    raw = raw_files.read_raw_files(spark, paths)
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("path").alias("ruta"),
+        F.col("modificationTime").alias("landed_at"),
+        F.lit(fuente).cast("string").alias("fuente"),
+        F.lit(doi).cast("string").alias("doi"),
+    )
+    build = CatalogBuild.from_frames(spark, raw_files.lines_from_files(raw), files, run_timestamp())
+    return refresh_build(spark, build, LakeLayout(root))
+
+
+def refresh_build(spark: SparkSession, build: CatalogBuild, lake: LakeLayout) -> DataFrame:
+    """Write manifest, Bronze, Silver, rejects and Gold of a build; row counts per table."""
 
     def layers_chain() -> dict[str, str]:
         layers.write_partitioned(build.bronze, lake.bronze, "anio_evento")
