@@ -20,11 +20,21 @@ from quakelake.functions.parsing import (
     strict_date,
     strip_trailing_cr,
 )
-from quakelake.operators.joins import broadcast_if_small
+from quakelake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
-# Positional fields parsed from each record before binding by header name.
-PARSE_WIDTH = 16
-_POSITIONAL = ", ".join(f"c{i} string" for i in range(PARSE_WIDTH))
+def _positional(width: int) -> str:
+    return ", ".join(f"c{i} string" for i in range(width))
+
+
+def header_stats(headers: DataFrame) -> tuple[int, int]:
+    """(number of files, split width) of the header table, in one small job.
+
+    The split width is how many leading fields a record must be split into:
+    the furthest header position of any catalog field over all files.
+    """
+    furthest = F.max(F.greatest(*[F.col(f"pos_{n}") for n in domain.RECORD_FIELDS]))
+    row = headers.agg(F.count(F.lit(1)).alias("n"), furthest.alias("w")).first()
+    return int(row["n"]), max(len(domain.RECORD_FIELDS), int(row["w"] or 0))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -67,20 +77,23 @@ def parse_records(text_lines: DataFrame, headers: DataFrame) -> DataFrame:
     bound to the file's header by name; missing trailing fields are NULL,
     and empty fields or missing-value tokens become NULL.
     """
+    n_files, width = header_stats(headers)
+    if n_files <= MAX_BROADCAST_ROWS:
+        headers = F.broadcast(headers)
     body = text_lines.where((F.col("line_no") > domain.HEADER_LINE_NO) & (F.col("text") != ""))
     # Split each line before the join, so filters pushed into the join only
     # ever see the already-parsed array.
     parsed = body.select(
         "file_name",
         "line_no",
-        F.from_csv("text", _POSITIONAL, {"escape": '"', "mode": "PERMISSIVE"}).alias("p"),
+        F.from_csv("text", _positional(width), {"escape": '"', "mode": "PERMISSIVE"}).alias("p"),
     )
     values = parsed.select(
         "file_name",
         "line_no",
-        F.array(*[F.col("p")[f"c{i}"] for i in range(PARSE_WIDTH)]).alias("values"),
+        F.array(*[F.col("p")[f"c{i}"] for i in range(width)]).alias("values"),
     )
-    as_array = values.join(broadcast_if_small(headers), "file_name", "inner")
+    as_array = values.join(headers, "file_name", "inner")
     bound = as_array.select(
         *[
             F.when(F.col(f"pos_{name}") > 0, F.try_element_at("values", F.col(f"pos_{name}"))).alias(name)
