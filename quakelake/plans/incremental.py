@@ -22,6 +22,7 @@ from quakelake import schemas
 from quakelake.lake import default_root, run_timestamp
 from quakelake.operators import cleaning, enrich, ingest, marts
 from quakelake.sources import inputs, layers
+from quakelake.sources.layers import run_together
 
 _KEY_YEAR = "anio_clave"
 
@@ -117,7 +118,6 @@ class IncrementalCatalog:
 
         typed = cleaning.with_source_order(cleaning.type_records(bronze), self.files)
         valid, rejected = cleaning.split_by_bounds(typed)
-        self._write(cleaning.rejects_table(rejected), "rejects", batch_id, schemas.REJECTS)
 
         first = cleaning.keep_first(valid).withColumn(_KEY_YEAR, F.coalesce(F.year("fecha_local"), F.lit(-1)))
         earlier = self.committed("kept", _TYPED + f", {_KEY_YEAR} int", before=batch_id).select(
@@ -127,11 +127,16 @@ class IncrementalCatalog:
             F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in schemas.EVENT_KEY
         ]
         new_kept = first.join(earlier, same_key, "left_anti")
-        kept = self._write(new_kept, "kept", batch_id, _TYPED + f", {_KEY_YEAR} int", _KEY_YEAR)
+        _, kept = run_together(
+            lambda: self._write(cleaning.rejects_table(rejected), "rejects", batch_id, schemas.REJECTS),
+            lambda: self._write(new_kept, "kept", batch_id, _TYPED + f", {_KEY_YEAR} int", _KEY_YEAR),
+        )
 
         silver = self._write(enrich.enrich(cleaning.drop_undated(kept)), "silver", batch_id, schemas.SILVER, "anio")
-        self._write(regional_parts(silver), "gold_regional_parts", batch_id, REGIONAL_PARTS)
-        self._write(marts.gold_significant(silver), "significant", batch_id, schemas.GOLD_SIGNIFICANT)
+        run_together(
+            lambda: self._write(regional_parts(silver), "gold_regional_parts", batch_id, REGIONAL_PARTS),
+            lambda: self._write(marts.gold_significant(silver), "significant", batch_id, schemas.GOLD_SIGNIFICANT),
+        )
 
         done = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
         done.write.mode("overwrite").parquet(f"{self.path('_ledger')}/batch_id={batch_id}")

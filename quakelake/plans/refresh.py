@@ -9,8 +9,6 @@ written Silver (with its year partitions) rather than re-deriving it.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_timestamp
 from quakelake.operators import marts
 from quakelake.plans.build import CatalogBuild, CleanedLayers
 from quakelake.sources import layers, raw_files
+from quakelake.sources.layers import run_together
 
 # Gold builders, their schemas and (a function giving) their stored order, by job name.
 GOLD_BUILDERS = {
@@ -30,17 +29,6 @@ GOLD_BUILDERS = {
 }
 
 
-def run_together(*tasks) -> list:
-    """Run independent Spark jobs from parallel driver threads and wait for all.
-
-    Spark schedules concurrent jobs of one session side by side, so small
-    independent writes share the cluster instead of queueing.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def publish_gold(silver: DataFrame, lake: LakeLayout) -> dict[str, str]:
     """Write the five Gold tables from Silver (concurrently); returns table name -> path."""
     written = {GOLD_TABLES[job]: lake.gold(GOLD_TABLES[job]) for job in GOLD_BUILDERS}

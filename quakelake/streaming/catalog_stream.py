@@ -75,7 +75,14 @@ def run_catalog_stream(
     ingest_ts = run_timestamp()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        catalog.process(batch, int(batch_id), ingest_ts)
+        # A micro-batch is read by several jobs (headers, records, ledger), so it
+        # is kept for the duration of its processing; its size is bounded by
+        # max_files_per_trigger.
+        batch.persist()
+        try:
+            catalog.process(batch, int(batch_id), ingest_ts)
+        finally:
+            batch.unpersist()
 
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
     checkpoint = f"{checkpoint_root(spark, root)}/streams/{tag}/{name}"
