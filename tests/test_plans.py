@@ -77,3 +77,21 @@ def test_season_share_window_sees_only_aggregated_rows(spark, small_dir):
     plan = _plan(df)
     window_part = plan.split("Window")[1]
     assert "HashAggregate" in window_part
+
+
+# Jobs whose plans join or combine several inputs.
+JOINING_JOBS = [
+    "filter_domain", "kpi_summary", "stage_counts", "duplicate_audit", "file_record_reconciliation",
+    "layer_reconciliation", "dashboard_request_kpis", "dashboard_request_top_events",
+    "dashboard_request_region_risk", "dashboard_request_hourly", "dashboard_request_bins",
+    "dashboard_request_top_states", "star_integrity", "star_silver_roundtrip",
+]
+
+
+def test_no_pairwise_joins_or_python_in_query_plans(spark, small_dir):
+    from quakelake.plans import jobs
+
+    for name in JOINING_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        assert not any(node in plan for node in PYTHON_NODES), name
