@@ -20,7 +20,7 @@ from quakelake.functions.parsing import (
     strict_date,
     strip_trailing_cr,
 )
-from quakelake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from quakelake.operators.joins import broadcast_if_small, broadcast_limit
 
 def _positional(width: int) -> str:
     return ", ".join(f"c{i} string" for i in range(width))
@@ -78,7 +78,7 @@ def parse_records(text_lines: DataFrame, headers: DataFrame) -> DataFrame:
     and empty fields or missing-value tokens become NULL.
     """
     n_files, width = header_stats(headers)
-    if n_files <= MAX_BROADCAST_ROWS:
+    if n_files <= broadcast_limit(headers):
         headers = F.broadcast(headers)
     body = text_lines.where((F.col("line_no") > domain.HEADER_LINE_NO) & (F.col("text") != ""))
     # Split each line before the join, so filters pushed into the join only

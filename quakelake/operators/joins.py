@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast on purpose.  Per-file tables
-# carry about a hundred bytes a row, so this keeps a broadcast under ~50 MB.
+# Default largest row count of a side that is broadcast on purpose.  Per-file
+# tables carry about a hundred bytes a row, so this keeps a broadcast under
+# ~50 MB.  A session can raise or lower it with the setting below.
 MAX_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "spark.quakelake.broadcastMaxRows"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's bound on rows of a deliberately broadcast side."""
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+    return int(value) if value else MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows.  A larger side is left
     to the planner: adaptive execution then runs a shuffle join and splits
     skewed partitions of the big side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df

@@ -95,3 +95,16 @@ def test_no_pairwise_joins_or_python_in_query_plans(spark, small_dir):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_broadcast_bound_comes_from_the_session(spark, small_dir):
+    def hinted() -> bool:
+        analyzed = CatalogBuild(spark, small_dir).bronze._jdf.queryExecution().analyzed().toString()
+        return "strategy=broadcast" in analyzed
+
+    spark.conf.set("spark.quakelake.broadcastMaxRows", "1")
+    try:
+        assert not hinted()
+    finally:
+        spark.conf.unset("spark.quakelake.broadcastMaxRows")
+    assert hinted()
