@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakelake import domain
+from quakelake import domain, schemas
 from quakelake.functions.geo import unmapped_suffix
 from quakelake.operators import cleaning
 
@@ -161,3 +161,34 @@ def layer_reconciliation(
     for r in rules[1:]:
         out = out.unionByName(r)
     return out.withColumn("ok", F.col("esperado") == F.col("obtenido"))
+
+
+def magnitude_revisions(valid: DataFrame) -> DataFrame:
+    """Events whose later delivered copies carry a different magnitude than the kept one.
+
+    ``valid`` holds every in-bounds record with its source order.  Per event
+    key: the kept (first) record and the last delivered copy, how many
+    copies there were and how many distinct magnitudes (missing counted as
+    one value) they carry.  Only keys with more than one magnitude are
+    reported.  One aggregate with partial combining, so a key with very many
+    copies is reduced before the shuffle.
+    """
+    order = F.struct(
+        F.col("_landed_at").isNull(), F.col("_landed_at"), F.col("_src_file"), F.col("_src_line")
+    )
+    record = F.struct(F.col("magnitud"), F.col("_src_file"), F.col("_src_line"))
+    per_key = valid.groupBy(*schemas.EVENT_KEY).agg(
+        F.min_by(record, order).alias("first"),
+        F.max_by(record, order).alias("last"),
+        F.count(F.lit(1)).alias("copias"),
+        F.count_distinct(F.coalesce(F.col("magnitud").cast("string"), F.lit("-"))).alias("magnitudes"),
+    )
+    return per_key.where(F.col("magnitudes") > 1).select(
+        *schemas.EVENT_KEY,
+        F.col("first.magnitud").alias("magnitud_kept"),
+        F.col("first._src_file").alias("kept_file"),
+        F.col("last.magnitud").alias("magnitud_ultima"),
+        F.col("last._src_file").alias("ultimo_file"),
+        F.col("copias"),
+        F.col("magnitudes"),
+    )

@@ -347,10 +347,21 @@ def dashboard_request_top_states(spark: SparkSession, source_dir: str) -> DataFr
     return requests.request_top_states(requests.request_cells(reqs, lo, hi), build.gold_regional)
 
 
+def dashboard_request_map_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half-degree map grid of every request's selected significant events."""
+    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    return requests.request_map_grid(requests.request_cells(reqs, lo, hi), build.gold_significant)
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 
 
+def magnitude_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events whose later deliveries revise the magnitude of the kept record."""
+    return quality.magnitude_revisions(CatalogBuild(spark, source_dir).cleaned.valid)
+
+
 def silver_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data-quality headline of Silver."""
     return quality.silver_metrics(CatalogBuild(spark, source_dir).silver)
