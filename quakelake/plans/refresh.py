@@ -83,25 +83,31 @@ def refresh_from_files(
 
 
 def refresh_build(spark: SparkSession, build: CatalogBuild, lake: LakeLayout) -> DataFrame:
-    """Write manifest, Bronze, Silver, rejects and Gold of a build; row counts per table."""
+    """Write manifest, Bronze, Silver, rejects and Gold of a build; row counts per table.
 
-    def layers_chain() -> dict[str, str]:
+    Each count is taken from the table as read back after its write (the
+    same scan, whose file listing is reused).
+    """
+
+    def layers_chain() -> dict[str, DataFrame]:
         layers.write_partitioned(build.bronze, lake.bronze, "anio_evento")
         bronze = layers.read_layer(spark, lake.bronze, schemas.BRONZE)
-        return publish_gold(publish_silver(spark, bronze, build.files, lake), lake)
+        silver = publish_silver(spark, bronze, build.files, lake)
+        publish_gold(silver, lake)
+        return {
+            "sismos_raw": bronze,
+            "sismos_clean": silver,
+            "sismos_rechazados": layers.read_layer(spark, lake.rejects, schemas.REJECTS),
+            **{GOLD_TABLES[job]: df for job, df in read_gold(spark, lake).items()},
+        }
+
+    def manifest() -> DataFrame:
+        layers.write_json(build.manifest, lake.manifest)
+        return spark.read.schema(schemas.struct(schemas.MANIFEST)).json(lake.manifest)
 
     # The manifest does not feed any layer, so it is written alongside them.
-    _, gold_paths = run_together(lambda: layers.write_json(build.manifest, lake.manifest), layers_chain)
-
-    counts = [
-        _count(spark, "manifest", spark.read.schema(schemas.struct(schemas.MANIFEST)).json(lake.manifest)),
-        _count(spark, "sismos_raw", layers.read_layer(spark, lake.bronze, schemas.BRONZE)),
-        _count(spark, "sismos_clean", layers.read_layer(spark, lake.silver, schemas.SILVER)),
-        _count(spark, "sismos_rechazados", layers.read_layer(spark, lake.rejects, schemas.REJECTS)),
-    ]
-    for job, (_builder, ddl, _order) in GOLD_BUILDERS.items():
-        name = GOLD_TABLES[job]
-        counts.append(_count(spark, name, layers.read_layer(spark, gold_paths[name], ddl)))
+    written_manifest, tables = run_together(manifest, layers_chain)
+    counts = [_count(spark, "manifest", written_manifest)] + [_count(spark, name, df) for name, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
