@@ -128,10 +128,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     small one stored as a single Parquet row group would otherwise be
     parsed by a single task.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) leave the scan as it is.
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def bronze_records(lines: DataFrame, ingest_ts: str) -> DataFrame:
