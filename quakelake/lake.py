@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from quakelake import __version__
+
 
 @dataclass(frozen=True)
 class LakeLayout:
@@ -60,11 +62,12 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
 
     The warehouse folder is shared storage on a cluster; the subfolder name
     is derived from the source path so different inputs never overwrite
-    each other's layers.
+    each other's layers, and from the library version so a resumable job
+    never continues from layers that another version wrote.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{warehouse.rstrip('/')}/quakelake/{tag}"
+    return f"{warehouse.rstrip('/')}/quakelake/v{__version__}/{tag}"
 
 
 def checkpoint_root(spark: SparkSession, fallback_root: str) -> str:

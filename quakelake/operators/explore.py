@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake import domain
-from quakelake.operators.marts import event_key_order, strongest_first
+from quakelake.operators.marts import strongest_first
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, default_root
-from quakelake.operators import explore, ingest, marts, quality, questions, requests, star
+from quakelake.operators import enrich, explore, ingest, marts, quality, questions, requests, star
 from quakelake.operators.explore import DashboardFilter
 from quakelake.plans.build import CatalogBuild
 from quakelake.sources import layers
@@ -69,8 +69,6 @@ def silver_rejects(spark: SparkSession, source_dir: str, root: str | None = None
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records loaded, rejected, removed as duplicates, dropped undated and kept."""
-    from quakelake.operators import enrich
-
     c = CatalogBuild(spark, source_dir).cleaned
     return quality.stage_counts(c.typed, enrich.enrich(c.kept))
 
@@ -385,8 +383,6 @@ def file_record_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that Bronze, Silver and Gold counts add up."""
-    from quakelake.operators import enrich
-
     build = CatalogBuild(spark, source_dir)
     c = build.cleaned
     stages = quality.stage_counts(c.typed, enrich.enrich(c.kept))
