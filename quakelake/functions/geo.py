@@ -11,7 +11,7 @@ from quakelake import domain
 
 # A trailing ", CODE" of two to four capitals (A-Z or Ñ).  (?U) makes \s
 # Unicode-aware so a no-break space counts as whitespace, and the trailing
-# \s* absorbs any whitespace the reference ends with.
+# \s* absorbs any whitespace the location text ends with.
 STATE_CODE_PATTERN = r"(?U),\s*([A-ZÑ]{2,4})\s*$"
 
 
