@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake import domain, schemas
 from quakelake.functions.geo import unmapped_suffix
 from quakelake.operators import cleaning
+from quakelake.operators.joins import broadcast_if_small
 
 
 def _one_row_sum(parts: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -192,3 +193,53 @@ def magnitude_revisions(valid: DataFrame) -> DataFrame:
         F.col("copias"),
         F.col("magnitudes"),
     )
+
+
+def delivery_lag(kept: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: its kept events and how many are dated before the
+    latest event date of every earlier delivery (late rows).
+
+    ``kept`` holds the first row per event key with its source file (undated
+    rows are ignored).  The latest date of earlier deliveries is a prefix
+    maximum over files in delivery order, taken in two levels so no window
+    ever spans all files: a per-landing-day maximum with a prefix over days
+    (one row per day), then a prefix inside each day.
+    """
+    dated = kept.where(F.col("fecha_local").isNotNull())
+    per_file = dated.groupBy(F.col("_src_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("eventos"),
+        F.min("fecha_local").alias("fecha_min"),
+        F.max("fecha_local").alias("fecha_max"),
+    )
+    log = files.select("file_name", "landed_at", F.to_date("landed_at").alias("_day")).join(
+        per_file, "file_name", "left"
+    )
+    days = log.groupBy("_day").agg(F.max("fecha_max").alias("_day_max"))
+    # One row per landing day: the prefix runs over days, not files or events.
+    before_day = Window.orderBy(F.col("_day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prev_days", F.max("_day_max").over(before_day)).drop("_day_max")
+    within_day = (
+        Window.partitionBy("_day")
+        .orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_name"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    log = log.withColumn("_prev_same_day", F.max("fecha_max").over(within_day)).join(
+        days, "_day", "left"
+    )
+    log = log.withColumn("fecha_max_previa", F.greatest("_prev_days", "_prev_same_day"))
+    prev = log.select(F.col("file_name").alias("_src_file"), "fecha_max_previa")
+    late = (
+        dated.join(broadcast_if_small(prev), "_src_file")
+        .where(F.col("fecha_local") < F.col("fecha_max_previa"))
+        .groupBy(F.col("_src_file").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("atrasados"))
+    )
+    return log.join(late, "file_name", "left").select(
+        "file_name",
+        "landed_at",
+        F.coalesce("eventos", F.lit(0)).cast("bigint").alias("eventos"),
+        "fecha_min",
+        "fecha_max",
+        "fecha_max_previa",
+        F.coalesce("atrasados", F.lit(0)).cast("bigint").alias("atrasados"),
+    )

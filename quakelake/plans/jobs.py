@@ -355,6 +355,12 @@ def dashboard_request_map_grid(spark: SparkSession, source_dir: str) -> DataFram
 # Data quality
 
 
+def delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file, kept events dated before the latest event of earlier deliveries."""
+    build = CatalogBuild(spark, source_dir)
+    return quality.delivery_lag(build.cleaned.kept, build.files)
+
+
 def magnitude_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events whose later deliveries revise the magnitude of the kept record."""
     return quality.magnitude_revisions(CatalogBuild(spark, source_dir).cleaned.valid)
