@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values this close below a tie (relative to the last kept digit) count as
+# the tie, so a mean whose floating-point sum landed just under .xx5 rounds
+# the same way whatever order Spark added its terms in.
+TIE_TOLERANCE = 1e-7
+
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
-    """Round half away from zero on the value's decimal form (SQL ROUND)."""
-    return F.round(value, digits)
+    """Round to ``digits`` decimals, halves upward, independent of summation order."""
+    scale = 10.0**digits
+    return F.floor(value * scale + 0.5 + TIE_TOLERANCE) / scale

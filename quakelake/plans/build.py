@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake import schemas
-from quakelake.lake import run_timestamp
+from quakelake.lake import GOLD_TABLES, LakeLayout, run_timestamp
 from quakelake.operators import cleaning, enrich, ingest, marts
-from quakelake.sources import inputs
+from quakelake.sources import inputs, layers
 
 
 class CatalogBuild:
@@ -111,3 +111,52 @@ class CleanedLayers:
     @property
     def duplicates(self) -> DataFrame:
         return cleaning.duplicates_with_kept(self.valid, self.kept)
+
+
+class PublishedBuild(CatalogBuild):
+    """Layers read from a published lake instead of derived from the raw lines.
+
+    Bronze, Silver and the Gold tables come from the tables a refresh wrote
+    under ``lake``; the delivery log and filter requests still come from the
+    source folder.  Questions then read small Gold tables, and filters on
+    ``anio`` prune Silver's year partitions.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, lake: LakeLayout):
+        super().__init__(spark, source_dir)
+        self.lake = lake
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return layers.read_layer(self.spark, self.lake.bronze, schemas.BRONZE)
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return layers.read_layer(self.spark, self.lake.silver, schemas.SILVER)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return layers.read_layer(self.spark, self.lake.rejects, schemas.REJECTS)
+
+    def _gold(self, job: str, ddl: str) -> DataFrame:
+        return layers.read_layer(self.spark, self.lake.gold(GOLD_TABLES[job]), ddl)
+
+    @cached_property
+    def gold_regional(self) -> DataFrame:
+        return self._gold("gold_regional", schemas.GOLD_REGIONAL)
+
+    @cached_property
+    def gold_temporal(self) -> DataFrame:
+        return self._gold("gold_temporal", schemas.GOLD_TEMPORAL)
+
+    @cached_property
+    def gold_significant(self) -> DataFrame:
+        return self._gold("gold_significant", schemas.GOLD_SIGNIFICANT)
+
+    @cached_property
+    def gold_annual(self) -> DataFrame:
+        return self._gold("gold_annual", schemas.GOLD_ANNUAL)
+
+    @cached_property
+    def gold_monthly(self) -> DataFrame:
+        return self._gold("gold_monthly", schemas.GOLD_MONTHLY)

@@ -5,6 +5,10 @@ Every job takes a SparkSession and the folder holding ``catalog_lines``,
 that publish a layer write it (replacing the previous version) under the
 lake root and return it read back; the others are lazy questions over the
 layers derived from the same inputs.
+
+Question jobs also take ``build=``: pass :class:`PublishedBuild` to answer
+from layers already published by a refresh instead of deriving them from
+the raw lines again, which is how they run against a large catalog.
 """
 
 from __future__ import annotations
@@ -36,9 +40,9 @@ def file_fingerprint(spark: SparkSession, source_dir: str, root: str | None = No
     return spark.read.schema(schemas.struct(schemas.MANIFEST)).json(lake.manifest)
 
 
-def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def redelivered_files(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Files that repeat, byte for byte, a file delivered earlier under another name."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return ingest.redelivered_files(build.manifest, build.files)
 
 
@@ -67,15 +71,15 @@ def silver_rejects(spark: SparkSession, source_dir: str, root: str | None = None
     return layers.read_layer(spark, lake.rejects, schemas.REJECTS)
 
 
-def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_counts(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Records loaded, rejected, removed as duplicates, dropped undated and kept."""
-    c = CatalogBuild(spark, source_dir).cleaned
+    c = (build or CatalogBuild(spark, source_dir)).cleaned
     return quality.stage_counts(c.typed, enrich.enrich(c.kept))
 
 
-def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_audit(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Every valid record removed as a duplicate, with the earlier record kept instead."""
-    return CatalogBuild(spark, source_dir).cleaned.duplicates
+    return (build or CatalogBuild(spark, source_dir)).cleaned.duplicates
 
 
 # ---------------------------------------------------------------------------
@@ -123,63 +127,63 @@ def gold_monthly(spark: SparkSession, source_dir: str, root: str | None = None)
 # Business questions
 
 
-def top_states_since_2016(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_states_since_2016(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """The ten states with most earthquakes from 2016 on."""
-    return questions.top_states_since(CatalogBuild(spark, source_dir).gold_regional)
+    return questions.top_states_since((build or CatalogBuild(spark, source_dir)).gold_regional)
 
 
-def events_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def events_by_hour(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Earthquakes per local hour with the mean of hourly mean magnitudes."""
-    return questions.events_by_hour(CatalogBuild(spark, source_dir).gold_temporal)
+    return questions.events_by_hour((build or CatalogBuild(spark, source_dir)).gold_temporal)
 
 
-def events_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+def events_by_season(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Earthquakes per season with the mean of group mean magnitudes."""
-    return questions.events_by_season(CatalogBuild(spark, source_dir).gold_temporal)
+    return questions.events_by_season((build or CatalogBuild(spark, source_dir)).gold_temporal)
 
 
-def region_risk_significant(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_risk_significant(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Seismic regions ranked by significant events."""
-    return questions.region_risk_significant(CatalogBuild(spark, source_dir).gold_significant)
+    return questions.region_risk_significant((build or CatalogBuild(spark, source_dir)).gold_significant)
 
 
-def strongest_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def strongest_events(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """The ten strongest earthquakes."""
-    return questions.strongest_events(CatalogBuild(spark, source_dir).gold_significant)
+    return questions.strongest_events((build or CatalogBuild(spark, source_dir)).gold_significant)
 
 
-def events_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+def events_by_decade(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Evolution per decade."""
-    return questions.events_by_decade(CatalogBuild(spark, source_dir).gold_annual)
+    return questions.events_by_decade((build or CatalogBuild(spark, source_dir)).gold_annual)
 
 
-def depth_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+def depth_by_zone(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Mean depth and total earthquakes per geographic zone."""
-    return questions.depth_by_zone(CatalogBuild(spark, source_dir).gold_regional)
+    return questions.depth_by_zone((build or CatalogBuild(spark, source_dir)).gold_regional)
 
 
-def significant_by_year_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def significant_by_year_region(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Significant events per year and region."""
-    return questions.significant_by_year_region(CatalogBuild(spark, source_dir).gold_significant)
+    return questions.significant_by_year_region((build or CatalogBuild(spark, source_dir)).gold_significant)
 
 
-def tsunami_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def tsunami_candidates(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Events flagged as possible tsunami sources."""
-    return questions.tsunami_candidates(CatalogBuild(spark, source_dir).gold_significant)
+    return questions.tsunami_candidates((build or CatalogBuild(spark, source_dir)).gold_significant)
 
 
-def known_date_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def known_date_events(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Significant events on three well-known earthquake dates."""
-    return questions.known_date_events(CatalogBuild(spark, source_dir).gold_significant)
+    return questions.known_date_events((build or CatalogBuild(spark, source_dir)).gold_significant)
 
 
 # ---------------------------------------------------------------------------
 # Dashboard exploration
 
 
-def filter_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_domain(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Year span, filter defaults and selectable regions."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.filter_domain(build.silver, build.gold_significant)
 
 
@@ -189,165 +193,165 @@ def _resolve(build: CatalogBuild, f: DashboardFilter | None) -> DashboardFilter:
     return explore.default_filter(explore.filter_domain(build.silver, build.gold_significant))
 
 
-def filter_significant(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def filter_significant(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Significant events selected by the filter (defaults when none is given)."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.filter_significant(build.gold_significant, _resolve(build, f))
 
 
-def filter_regional(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def filter_regional(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """State-year rows selected by the filter's years and regions."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.filter_regional(build.gold_regional, _resolve(build, f))
 
 
-def filter_years(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def filter_years(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Annual rows within the filter's year range."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.filter_years(build.gold_annual, _resolve(build, f))
 
 
-def annual_series(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def annual_series(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Yearly totals and magnitude-5+ counts for a trend chart."""
-    return explore.annual_series(filter_years(spark, source_dir, f))
+    return explore.annual_series(filter_years(spark, source_dir, f, build))
 
 
-def heat_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def heat_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Points of a magnitude heat map."""
-    return explore.heat_points(filter_significant(spark, source_dir, f))
+    return explore.heat_points(filter_significant(spark, source_dir, f, build))
 
 
-def depth_magnitude_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def depth_magnitude_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Points of a depth-versus-magnitude scatter."""
-    return explore.depth_magnitude_points(filter_significant(spark, source_dir, f))
+    return explore.depth_magnitude_points(filter_significant(spark, source_dir, f, build))
 
 
-def kpi_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def kpi_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Headline figures of the filter."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     f = _resolve(build, f)
     return explore.kpi_summary(
         explore.filter_regional(build.gold_regional, f), explore.filter_significant(build.gold_significant, f)
     )
 
 
-def hourly_profile(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def hourly_profile(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Events per hour with their true mean magnitude, for the selected years."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.hourly_profile(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def season_share(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def season_share(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Events per season and their share, for the selected years."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.season_share(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def hour_month_pivot(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def hour_month_pivot(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Hour-by-month matrix of events with a known magnitude."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return explore.hour_month_pivot(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def region_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def region_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Per region totals and strong-event counts within the filter."""
-    return explore.region_summary(filter_regional(spark, source_dir, f))
+    return explore.region_summary(filter_regional(spark, source_dir, f, build))
 
 
-def magnitude_bins(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def magnitude_bins(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Seven half-unit magnitude-bin counts of the selected events."""
-    return explore.magnitude_bins(filter_significant(spark, source_dir, f))
+    return explore.magnitude_bins(filter_significant(spark, source_dir, f, build))
 
 
-def region_risk(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def region_risk(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Per region count, mean and max magnitude of the selected events."""
-    return explore.region_risk(filter_significant(spark, source_dir, f))
+    return explore.region_risk(filter_significant(spark, source_dir, f, build))
 
 
-def magnitude_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def magnitude_histogram(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Forty-bin histogram of every known magnitude in Silver."""
-    return explore.magnitude_histogram(spark, CatalogBuild(spark, source_dir).silver)
+    return explore.magnitude_histogram(spark, (build or CatalogBuild(spark, source_dir)).silver)
 
 
-def map_grid(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def map_grid(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """Selected events aggregated into half-degree grid cells."""
-    return explore.map_grid(filter_significant(spark, source_dir, f))
+    return explore.map_grid(filter_significant(spark, source_dir, f, build))
 
 
-def top_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def top_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """The fifteen most active states within the filter."""
-    return explore.top_states(filter_regional(spark, source_dir, f))
+    return explore.top_states(filter_regional(spark, source_dir, f, build))
 
 
-def top_recent_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def top_recent_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """The ten most active states in recent years within the filter."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     f = _resolve(build, f)
     return explore.top_recent_states(explore.filter_regional(build.gold_regional, f), f)
 
 
-def top_events(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None) -> DataFrame:
+def top_events(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
     """The twenty-five strongest selected events."""
-    return explore.top_events(filter_significant(spark, source_dir, f))
+    return explore.top_events(filter_significant(spark, source_dir, f, build))
 
 
-def map_markers(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, cap: int | None = 3000) -> DataFrame:
+def map_markers(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, cap: int | None = 3000, build: CatalogBuild | None = None) -> DataFrame:
     """Map markers for the strongest selected events."""
-    return explore.map_markers(filter_significant(spark, source_dir, f), cap)
+    return explore.map_markers(filter_significant(spark, source_dir, f, build), cap)
 
 
 # ---------------------------------------------------------------------------
 # Every logged request at once
 
 
-def _request_inputs(spark: SparkSession, source_dir: str):
-    build = CatalogBuild(spark, source_dir)
+def _request_inputs(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None):
+    build = build or CatalogBuild(spark, source_dir)
     span = build.silver.agg(F.min("anio").alias("lo"), F.max("anio").alias("hi")).first()
     lo, hi = (span["lo"], span["hi"]) if span and span["lo"] is not None else (0, -1)
     reqs = requests.distinct_requests(build.filters)
     return build, reqs, lo, hi
 
 
-def dashboard_request_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_kpis(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Headline figures of every logged filter request."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     cells = requests.request_cells(reqs, lo, hi)
     return requests.request_kpis(reqs, cells, build.gold_regional, build.gold_significant)
 
 
-def dashboard_request_top_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_top_events(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Twenty-five strongest selected events of every request, ranked."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_top_events(requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_region_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_region_risk(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per-region risk figures of every request."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_region_risk(requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_hourly(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Hourly Silver profile over every request's year range."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_hourly(reqs, build.silver, lo, hi)
 
 
-def dashboard_request_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_bins(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Seven magnitude-bin counts of every request."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_bins(reqs, requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_top_states(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Fifteen most active states of every request, ranked."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_top_states(requests.request_cells(reqs, lo, hi), build.gold_regional)
 
 
-def dashboard_request_map_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_request_map_grid(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Half-degree map grid of every request's selected significant events."""
-    build, reqs, lo, hi = _request_inputs(spark, source_dir)
+    build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_map_grid(requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
@@ -355,41 +359,41 @@ def dashboard_request_map_grid(spark: SparkSession, source_dir: str) -> DataFram
 # Data quality
 
 
-def delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_lag(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per delivered file, kept events dated before the latest event of earlier deliveries."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return quality.delivery_lag(build.cleaned.kept, build.files)
 
 
-def magnitude_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def magnitude_revisions(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Events whose later deliveries revise the magnitude of the kept record."""
-    return quality.magnitude_revisions(CatalogBuild(spark, source_dir).cleaned.valid)
+    return quality.magnitude_revisions((build or CatalogBuild(spark, source_dir)).cleaned.valid)
 
 
-def silver_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_metrics(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Data-quality headline of Silver."""
-    return quality.silver_metrics(CatalogBuild(spark, source_dir).silver)
+    return quality.silver_metrics((build or CatalogBuild(spark, source_dir)).silver)
 
 
-def field_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def field_coverage(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Percent completeness of four key Silver fields."""
-    return quality.field_coverage(CatalogBuild(spark, source_dir).silver)
+    return quality.field_coverage((build or CatalogBuild(spark, source_dir)).silver)
 
 
-def unmapped_state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmapped_state_codes(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Unknown-state events grouped by their reference's last-comma suffix."""
-    return quality.unmapped_state_codes(CatalogBuild(spark, source_dir).silver)
+    return quality.unmapped_state_codes((build or CatalogBuild(spark, source_dir)).silver)
 
 
-def file_record_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def file_record_reconciliation(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per file: expected records against blank lines, Bronze rows and rejects."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     return quality.file_record_reconciliation(ingest.decode_lines(build.lines), build.bronze, build.rejects)
 
 
-def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Check that Bronze, Silver and Gold counts add up."""
-    build = CatalogBuild(spark, source_dir)
+    build = (build or CatalogBuild(spark, source_dir))
     c = build.cleaned
     stages = quality.stage_counts(c.typed, enrich.enrich(c.kept))
     return quality.layer_reconciliation(
@@ -431,16 +435,16 @@ def fact_events(spark: SparkSession, source_dir: str, root: str | None = None) -
     return _write_star(spark, source_dir, "star_fact_sismos", df, schemas.FACT_EVENTS, root)
 
 
-def _star_tables(spark: SparkSession, source_dir: str):
-    silver = CatalogBuild(spark, source_dir).silver
+def _star_tables(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None):
+    silver = (build or CatalogBuild(spark, source_dir)).silver
     return star.fact_events(silver), star.dim_location(silver), star.dim_time(silver), star.dim_magnitude_class(spark)
 
 
-def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_integrity(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Key violations of the star schema."""
-    return star.star_integrity(*_star_tables(spark, source_dir))
+    return star.star_integrity(*_star_tables(spark, source_dir, build))
 
 
-def star_silver_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_silver_roundtrip(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Enriched events rebuilt from the fact table and its dimensions."""
-    return star.star_silver_roundtrip(*_star_tables(spark, source_dir))
+    return star.star_silver_roundtrip(*_star_tables(spark, source_dir, build))
