@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_timestamp
-from quakelake.operators import marts
+from quakelake.operators import marts, star
 from quakelake.plans.build import CatalogBuild, CleanedLayers
 from quakelake.sources import layers, raw_files
 from quakelake.sources.layers import run_together
@@ -158,3 +158,30 @@ def catalog_views(spark: SparkSession, source_dir: str, root: str | None = None)
     silver = publish_silver(spark, build.bronze, build.files, lake)
     publish_gold(silver, lake)
     return register_catalog_views(spark, lake)
+
+
+def publish_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the four star-schema tables from Silver; one row per table with its row count.
+
+    The dimensions and the fact table are built from the same Silver plan and
+    written concurrently; the fact table's keys are expressions of the
+    natural keys, so no join to the dimensions is needed to write it.
+    """
+    lake = LakeLayout(root or default_root(spark, source_dir))
+    silver = CatalogBuild(spark, source_dir).silver
+    tables = {
+        "dim_ubicacion": (star.dim_location(silver), schemas.DIM_LOCATION),
+        "dim_tiempo": (star.dim_time(silver), schemas.DIM_TIME),
+        "dim_clasificacion_magnitud": (star.dim_magnitude_class(spark), schemas.DIM_MAGNITUDE_CLASS),
+        "star_fact_sismos": (star.fact_events(silver), schemas.FACT_EVENTS),
+    }
+
+    def writer(name):
+        return lambda: layers.write_table(tables[name][0], lake.star(name))
+
+    run_together(*[writer(name) for name in tables])
+    counts = [_count(spark, name, layers.read_layer(spark, lake.star(name), ddl)) for name, (_df, ddl) in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

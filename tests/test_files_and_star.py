@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.operators import ingest, star
-from quakelake.plans import jobs
+from quakelake.plans import jobs, refresh
 from quakelake.plans.build import CatalogBuild
 
 
@@ -88,3 +88,14 @@ def test_star_keys_are_stable_across_builds(spark, small_dir):
     b = star.fact_events(CatalogBuild(spark, small_dir).silver).select("id_sismo", "id_ubicacion", "id_tiempo")
     assert a.exceptAll(b).count() == 0
     assert a.where(F.col("id_sismo").isNull()).count() == 0
+
+
+def test_publish_star_writes_four_tables(spark, small_dir, scratch):
+    counts = {r.tabla: r.filas for r in refresh.publish_star(spark, small_dir, os.path.join(scratch, "star-lake")).collect()}
+    silver = CatalogBuild(spark, small_dir).silver
+    assert counts == {
+        "dim_ubicacion": silver.select("referencia").distinct().count(),
+        "dim_tiempo": silver.select("fecha_local", "hora_del_dia").distinct().count(),
+        "dim_clasificacion_magnitud": 7,
+        "star_fact_sismos": silver.count(),
+    }
