@@ -42,7 +42,7 @@ def file_fingerprint(spark: SparkSession, source_dir: str, root: str | None = No
 
 def redelivered_files(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Files that repeat, byte for byte, a file delivered earlier under another name."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return ingest.redelivered_files(build.manifest, build.files)
 
 
@@ -86,7 +86,15 @@ def duplicate_audit(spark: SparkSession, source_dir: str, build: CatalogBuild |
 # Gold tables
 
 
-def _write_gold(spark: SparkSession, source_dir: str, name: str, df: DataFrame, ddl: str, root, sort_by=None) -> DataFrame:
+def _write_gold(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    df: DataFrame,
+    ddl: str,
+    root,
+    sort_by=None,
+) -> DataFrame:
     lake = _layout(spark, source_dir, root)
     path = lake.gold(GOLD_TABLES[name])
     layers.write_table(df, path, sort_by)
@@ -127,7 +135,11 @@ def gold_monthly(spark: SparkSession, source_dir: str, root: str | None = None)
 # Business questions
 
 
-def top_states_since_2016(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def top_states_since_2016(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """The ten states with most earthquakes from 2016 on."""
     return questions.top_states_since((build or CatalogBuild(spark, source_dir)).gold_regional)
 
@@ -142,7 +154,11 @@ def events_by_season(spark: SparkSession, source_dir: str, build: CatalogBuild |
     return questions.events_by_season((build or CatalogBuild(spark, source_dir)).gold_temporal)
 
 
-def region_risk_significant(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def region_risk_significant(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Seismic regions ranked by significant events."""
     return questions.region_risk_significant((build or CatalogBuild(spark, source_dir)).gold_significant)
 
@@ -162,7 +178,11 @@ def depth_by_zone(spark: SparkSession, source_dir: str, build: CatalogBuild | No
     return questions.depth_by_zone((build or CatalogBuild(spark, source_dir)).gold_regional)
 
 
-def significant_by_year_region(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def significant_by_year_region(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Significant events per year and region."""
     return questions.significant_by_year_region((build or CatalogBuild(spark, source_dir)).gold_significant)
 
@@ -183,7 +203,7 @@ def known_date_events(spark: SparkSession, source_dir: str, build: CatalogBuild
 
 def filter_domain(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Year span, filter defaults and selectable regions."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.filter_domain(build.silver, build.gold_significant)
 
 
@@ -193,77 +213,142 @@ def _resolve(build: CatalogBuild, f: DashboardFilter | None) -> DashboardFilter:
     return explore.default_filter(explore.filter_domain(build.silver, build.gold_significant))
 
 
-def filter_significant(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def filter_significant(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Significant events selected by the filter (defaults when none is given)."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.filter_significant(build.gold_significant, _resolve(build, f))
 
 
-def filter_regional(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def filter_regional(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """State-year rows selected by the filter's years and regions."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.filter_regional(build.gold_regional, _resolve(build, f))
 
 
-def filter_years(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def filter_years(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Annual rows within the filter's year range."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.filter_years(build.gold_annual, _resolve(build, f))
 
 
-def annual_series(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def annual_series(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Yearly totals and magnitude-5+ counts for a trend chart."""
     return explore.annual_series(filter_years(spark, source_dir, f, build))
 
 
-def heat_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def heat_points(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Points of a magnitude heat map."""
     return explore.heat_points(filter_significant(spark, source_dir, f, build))
 
 
-def depth_magnitude_points(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def depth_magnitude_points(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Points of a depth-versus-magnitude scatter."""
     return explore.depth_magnitude_points(filter_significant(spark, source_dir, f, build))
 
 
-def kpi_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Headline figures of the filter."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     f = _resolve(build, f)
     return explore.kpi_summary(
         explore.filter_regional(build.gold_regional, f), explore.filter_significant(build.gold_significant, f)
     )
 
 
-def hourly_profile(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def hourly_profile(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Events per hour with their true mean magnitude, for the selected years."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.hourly_profile(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def season_share(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def season_share(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Events per season and their share, for the selected years."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.season_share(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def hour_month_pivot(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def hour_month_pivot(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Hour-by-month matrix of events with a known magnitude."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return explore.hour_month_pivot(explore.filter_years(build.silver, _resolve(build, f)))
 
 
-def region_summary(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def region_summary(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Per region totals and strong-event counts within the filter."""
     return explore.region_summary(filter_regional(spark, source_dir, f, build))
 
 
-def magnitude_bins(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def magnitude_bins(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Seven half-unit magnitude-bin counts of the selected events."""
     return explore.magnitude_bins(filter_significant(spark, source_dir, f, build))
 
 
-def region_risk(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def region_risk(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Per region count, mean and max magnitude of the selected events."""
     return explore.region_risk(filter_significant(spark, source_dir, f, build))
 
@@ -273,29 +358,55 @@ def magnitude_histogram(spark: SparkSession, source_dir: str, build: CatalogBuil
     return explore.magnitude_histogram(spark, (build or CatalogBuild(spark, source_dir)).silver)
 
 
-def map_grid(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def map_grid(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Selected events aggregated into half-degree grid cells."""
     return explore.map_grid(filter_significant(spark, source_dir, f, build))
 
 
-def top_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def top_states(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """The fifteen most active states within the filter."""
     return explore.top_states(filter_regional(spark, source_dir, f, build))
 
 
-def top_recent_states(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def top_recent_states(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """The ten most active states in recent years within the filter."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     f = _resolve(build, f)
     return explore.top_recent_states(explore.filter_regional(build.gold_regional, f), f)
 
 
-def top_events(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, build: CatalogBuild | None = None) -> DataFrame:
+def top_events(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """The twenty-five strongest selected events."""
     return explore.top_events(filter_significant(spark, source_dir, f, build))
 
 
-def map_markers(spark: SparkSession, source_dir: str, f: DashboardFilter | None = None, cap: int | None = 3000, build: CatalogBuild | None = None) -> DataFrame:
+def map_markers(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    cap: int | None = 3000,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Map markers for the strongest selected events."""
     return explore.map_markers(filter_significant(spark, source_dir, f, build), cap)
 
@@ -312,44 +423,72 @@ def _request_inputs(spark: SparkSession, source_dir: str, build: CatalogBuild |
     return build, reqs, lo, hi
 
 
-def dashboard_request_kpis(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_kpis(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Headline figures of every logged filter request."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     cells = requests.request_cells(reqs, lo, hi)
     return requests.request_kpis(reqs, cells, build.gold_regional, build.gold_significant)
 
 
-def dashboard_request_top_events(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_top_events(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Twenty-five strongest selected events of every request, ranked."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_top_events(requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_region_risk(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_region_risk(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Per-region risk figures of every request."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_region_risk(requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_hourly(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_hourly(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Hourly Silver profile over every request's year range."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_hourly(reqs, build.silver, lo, hi)
 
 
-def dashboard_request_bins(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_bins(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Seven magnitude-bin counts of every request."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_bins(reqs, requests.request_cells(reqs, lo, hi), build.gold_significant)
 
 
-def dashboard_request_top_states(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_top_states(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Fifteen most active states of every request, ranked."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_top_states(requests.request_cells(reqs, lo, hi), build.gold_regional)
 
 
-def dashboard_request_map_grid(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def dashboard_request_map_grid(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Half-degree map grid of every request's selected significant events."""
     build, reqs, lo, hi = _request_inputs(spark, source_dir, build)
     return requests.request_map_grid(requests.request_cells(reqs, lo, hi), build.gold_significant)
@@ -361,7 +500,7 @@ def dashboard_request_map_grid(spark: SparkSession, source_dir: str, build: Cata
 
 def delivery_lag(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per delivered file, kept events dated before the latest event of earlier deliveries."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return quality.delivery_lag(build.cleaned.kept, build.files)
 
 
@@ -380,20 +519,32 @@ def field_coverage(spark: SparkSession, source_dir: str, build: CatalogBuild | N
     return quality.field_coverage((build or CatalogBuild(spark, source_dir)).silver)
 
 
-def unmapped_state_codes(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def unmapped_state_codes(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Unknown-state events grouped by their reference's last-comma suffix."""
     return quality.unmapped_state_codes((build or CatalogBuild(spark, source_dir)).silver)
 
 
-def file_record_reconciliation(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def file_record_reconciliation(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Per file: expected records against blank lines, Bronze rows and rejects."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     return quality.file_record_reconciliation(ingest.decode_lines(build.lines), build.bronze, build.rejects)
 
 
-def layer_reconciliation(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Check that Bronze, Silver and Gold counts add up."""
-    build = (build or CatalogBuild(spark, source_dir))
+    build = build or CatalogBuild(spark, source_dir)
     c = build.cleaned
     stages = quality.stage_counts(c.typed, enrich.enrich(c.kept))
     return quality.layer_reconciliation(
@@ -445,6 +596,10 @@ def star_integrity(spark: SparkSession, source_dir: str, build: CatalogBuild | N
     return star.star_integrity(*_star_tables(spark, source_dir, build))
 
 
-def star_silver_roundtrip(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+def star_silver_roundtrip(
+    spark: SparkSession,
+    source_dir: str,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
     """Enriched events rebuilt from the fact table and its dimensions."""
     return star.star_silver_roundtrip(*_star_tables(spark, source_dir, build))
