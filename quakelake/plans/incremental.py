@@ -120,8 +120,13 @@ class IncrementalCatalog:
         valid, rejected = cleaning.split_by_bounds(typed)
 
         first = cleaning.keep_first(valid).withColumn(_KEY_YEAR, F.coalesce(F.year("fecha_local"), F.lit(-1)))
-        earlier = self.committed("kept", _TYPED + f", {_KEY_YEAR} int", before=batch_id).select(
-            F.col(_KEY_YEAR).alias("_y"), *[F.col(c).alias(f"_k_{c}") for c in schemas.EVENT_KEY]
+        # Only earlier keys of the years this batch touches can match; the years
+        # (a few hundred values at most) become a partition filter on the kept keys.
+        years = [r[0] for r in first.select(_KEY_YEAR).distinct().collect()]
+        earlier = (
+            self.committed("kept", _TYPED + f", {_KEY_YEAR} int", before=batch_id)
+            .where(F.col(_KEY_YEAR).isin(years))
+            .select(F.col(_KEY_YEAR).alias("_y"), *[F.col(c).alias(f"_k_{c}") for c in schemas.EVENT_KEY])
         )
         same_key = [F.col(_KEY_YEAR) == F.col("_y")] + [
             F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in schemas.EVENT_KEY

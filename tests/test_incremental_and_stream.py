@@ -79,3 +79,14 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, small_dir, scratch, exp
     assert _same(out.rejects, expected["rejects"])
     assert _same(out.gold_regional, expected["gold_regional"])
     assert _same(out.significant, expected["significant"])
+
+
+def test_earlier_keys_are_read_only_for_the_batch_years(spark, small_dir, scratch):
+    root = os.path.join(scratch, "incremental-pruning")
+    files = inputs.read_catalog_files(spark, small_dir)
+    incremental.ingest_pending(spark, small_dir, root, files_per_batch=1, max_batches=1)
+    catalog = incremental.IncrementalCatalog(spark, root, files)
+    kept = catalog.committed("kept", incremental._TYPED + ", anio_clave int", before=1).where(F.col("anio_clave").isin([2001]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "isnotnull(anio_clave" in partition_filters and "(anio_clave" in partition_filters.replace("isnotnull(anio_clave", "")
