@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake import domain, schemas
-from quakelake.functions.geo import unmapped_suffix
+from quakelake.functions.geo import state_from_reference, unmapped_suffix
 from quakelake.operators import cleaning
 from quakelake.operators.joins import broadcast_if_small
 
@@ -243,3 +243,29 @@ def delivery_lag(kept: DataFrame, files: DataFrame) -> DataFrame:
         "fecha_max_previa",
         F.coalesce("atrasados", F.lit(0)).cast("bigint").alias("atrasados"),
     )
+
+
+def state_code_drift(bronze: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: share of records whose location text yields no known state.
+
+    Counted on every Bronze record of the file (before validation), with the
+    number of distinct unmapped suffixes, so a delivery that changes how
+    state codes are written stands out.
+    """
+    ref = F.col("Referencia_de_localizacion")
+    unknown = state_from_reference(ref) == domain.UNKNOWN_STATE
+    per_file = bronze.groupBy(F.col("_src_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.count_if(unknown).alias("sin_estado"),
+        F.count_distinct(F.when(unknown, unmapped_suffix(ref))).alias("sufijos_distintos"),
+    )
+    out = files.select("file_name", "landed_at").join(per_file, "file_name", "left")
+    registros = F.coalesce(F.col("registros"), F.lit(0)).cast("bigint")
+    return out.select(
+        "file_name",
+        "landed_at",
+        registros.alias("registros"),
+        F.coalesce(F.col("sin_estado"), F.lit(0)).cast("bigint").alias("sin_estado"),
+        F.when(registros > 0, F.col("sin_estado") * 100.0 / registros).alias("pct_sin_estado"),
+        F.coalesce(F.col("sufijos_distintos"), F.lit(0)).cast("bigint").alias("sufijos_distintos"),
+    )

@@ -498,6 +498,12 @@ def dashboard_request_map_grid(
 # Data quality
 
 
+def state_code_drift(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Per delivered file, the share of records whose location text yields no known state."""
+    build = build or CatalogBuild(spark, source_dir)
+    return quality.state_code_drift(build.bronze, build.files)
+
+
 def delivery_lag(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per delivered file, kept events dated before the latest event of earlier deliveries."""
     build = build or CatalogBuild(spark, source_dir)
