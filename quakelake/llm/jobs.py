@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import decontaminate, host_reputation, language_id, ngram_join, source_mix, token_files
+from quakelake.llm import decontaminate, host_reputation, language_id, ngram_join, passages, personal_data, quality_rules, source_mix, token_files
 from quakelake.llm.storage import new_folder
 
 
@@ -47,3 +47,18 @@ def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "token-ids")
     token_files.write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.token_digest(spark, path)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough to keep, by fixed limits and by what labelled documents show."""
+    return quality_rules.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or credentials."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones."""
+    return passages.removal_report(_table(spark, folder, "documents"))
