@@ -12,6 +12,7 @@ TIE_TOLERANCE = 1e-7
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals, halves upward, independent of summation order."""
+    """Round to ``digits`` decimals, halves upward, independent of summation order; infinite and NaN values stay."""
     scale = 10.0**digits
-    return F.floor(value * scale + 0.5 + TIE_TOLERANCE) / scale
+    rounded = F.floor(value * scale + 0.5 + TIE_TOLERANCE) / scale
+    return F.when(F.isnan(value) | (F.abs(value) == float("inf")), value).otherwise(rounded)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -70,6 +71,11 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
     return f"{warehouse.rstrip('/')}/quakelake/v{__version__}/{tag}"
 
 
+def run_root(spark: SparkSession, source_dir: str) -> str:
+    """A lake root of this run's own, so that jobs at the same time never replace each other's tables."""
+    return f"{default_root(spark, source_dir)}/runs/{uuid.uuid4().hex}"
+
+
 def checkpoint_root(spark: SparkSession, fallback_root: str) -> str:
     """The cluster's checkpoint folder (spark.checkpoint.dir) or, when unset, one under the lake."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

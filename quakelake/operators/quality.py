@@ -67,16 +67,16 @@ def silver_metrics(silver: DataFrame) -> DataFrame:
     return m.select(
         "total",
         "con_magnitud",
-        (F.col("con_magnitud") * 100.0 / F.col("total")).alias("pct_magnitud"),
+        F.try_divide(F.col("con_magnitud") * 100.0, F.col("total")).alias("pct_magnitud"),
         "estados_ok",
-        (F.col("estados_ok") * 100.0 / F.col("total")).alias("pct_estados"),
+        F.try_divide(F.col("estados_ok") * 100.0, F.col("total")).alias("pct_estados"),
         "anio_min",
         "anio_max",
     )
 
 
 def _pct(cond):
-    return F.count_if(cond) * 100.0 / F.count(F.lit(1))
+    return F.try_divide(F.count_if(cond) * 100.0, F.count(F.lit(1)))
 
 
 def field_coverage(silver: DataFrame) -> DataFrame:

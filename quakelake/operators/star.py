@@ -20,10 +20,9 @@ def location_key(reference: Column) -> Column:
 
 
 def time_key(date: Column, hour: Column) -> Column:
-    """yyyyMMdd * 100 + hour, with 99 for an unreadable hour."""
-    ymd = F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)
-    hh = F.when(hour.between(0, 23), hour).otherwise(F.lit(99))
-    return (ymd * 100 + hh).cast("int")
+    """25 slots a day since the first day of year 1: one for an unreadable hour, then one for each hour."""
+    slot = F.when(hour.between(0, 23), hour + 1).otherwise(F.lit(0))
+    return (F.datediff(date, F.lit("0001-01-01").cast("date")) * 25 + slot).cast("int")
 
 
 def event_key(df_cols: list[str] = schemas.EVENT_KEY) -> Column:

@@ -72,7 +72,7 @@ class IncrementalCatalog:
         if before is not None:
             ids = ids.where(F.col("batch_id") < before)
             df = df.where(F.col("batch_id") < before)
-        return df.join(F.broadcast(ids), "batch_id", "left_semi")
+        return df.join(ids, "batch_id", "left_semi")
 
     def silver(self) -> DataFrame:
         return schemas.conform(self.committed("silver", schemas.SILVER), schemas.SILVER)
@@ -111,8 +111,12 @@ class IncrementalCatalog:
         writer.parquet(target)
         return schemas.conform(self.spark.read.schema(schemas.struct(ddl)).parquet(target), ddl)
 
-    def process(self, lines: DataFrame, batch_id: int, ingest_ts: str | None = None) -> None:
-        """Ingest the lines of whole files as batch ``batch_id`` and commit it."""
+    def process(self, lines: DataFrame, batch_id: int, ingest_ts: str | None = None, names: list[str] | None = None) -> None:
+        """Ingest the lines of whole files as batch ``batch_id`` and commit it.
+
+        ``names`` are the files that the batch takes, so that one without lines is
+        committed too; by default they are found in the lines.
+        """
         ts = ingest_ts or run_timestamp()
         bronze = self._write(ingest.bronze_records(lines, ts), "bronze", batch_id, schemas.BRONZE, "anio_evento")
 
@@ -143,8 +147,12 @@ class IncrementalCatalog:
             lambda: self._write(marts.gold_significant(silver), "significant", batch_id, schemas.GOLD_SIGNIFICANT),
         )
 
-        done = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
-        done.write.mode("overwrite").parquet(f"{self.path('_ledger')}/batch_id={batch_id}")
+        if names is None:
+            done = lines.select("file_name").distinct()
+        else:
+            done = self.spark.createDataFrame([(n,) for n in names], "file_name string")
+        # One file, so that a batch is committed as a whole or not at all.
+        done.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{self.path('_ledger')}/batch_id={batch_id}")
 
 
 def regional_parts(silver: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ def ingest_pending(
         names = pending_files(catalog, files, files_per_batch)
         if not names:
             break
-        catalog.process(lines.where(F.col("file_name").isin(names)), catalog.next_batch_id())
+        catalog.process(lines.where(F.col("file_name").isin(names)), catalog.next_batch_id(), names=names)
         runs += 1
     return runs
 

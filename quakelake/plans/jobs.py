@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import schemas
-from quakelake.lake import GOLD_TABLES, LakeLayout, default_root
+from quakelake.lake import GOLD_TABLES, LakeLayout, run_root
 from quakelake.operators import enrich, explore, ingest, marts, quality, questions, requests, star
 from quakelake.operators.explore import DashboardFilter
 from quakelake.plans.build import CatalogBuild
@@ -25,7 +25,7 @@ from quakelake.sources import layers
 
 
 def _layout(spark: SparkSession, source_dir: str, root: str | None = None) -> LakeLayout:
-    return LakeLayout(root or default_root(spark, source_dir))
+    return LakeLayout(root or run_root(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import schemas
-from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_timestamp
+from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
 from quakelake.operators import marts, star
 from quakelake.plans.build import CatalogBuild, CleanedLayers
 from quakelake.sources import layers, raw_files
@@ -57,7 +57,7 @@ def _count(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild every layer from the delivered files; one row per written table with its row count."""
-    lake = LakeLayout(root or default_root(spark, source_dir))
+    lake = LakeLayout(root or run_root(spark, source_dir))
     return refresh_build(spark, CatalogBuild(spark, source_dir, run_timestamp()), lake)
 
 
@@ -128,7 +128,7 @@ def register_gold_tables(spark: SparkSession, lake: LakeLayout) -> DataFrame:
 
 def gold_table_register(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish the Gold tables from the delivered files, then register them by name."""
-    lake = LakeLayout(root or default_root(spark, source_dir))
+    lake = LakeLayout(root or run_root(spark, source_dir))
     publish_gold(CatalogBuild(spark, source_dir).silver, lake)
     return register_gold_tables(spark, lake)
 
@@ -153,7 +153,7 @@ def register_catalog_views(spark: SparkSession, lake: LakeLayout) -> DataFrame:
 
 def catalog_views(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish Silver and Gold from the delivered files, then expose them as views."""
-    lake = LakeLayout(root or default_root(spark, source_dir))
+    lake = LakeLayout(root or run_root(spark, source_dir))
     build = CatalogBuild(spark, source_dir)
     silver = publish_silver(spark, build.bronze, build.files, lake)
     publish_gold(silver, lake)
@@ -167,7 +167,7 @@ def publish_star(spark: SparkSession, source_dir: str, root: str | None = None)
     written concurrently; the fact table's keys are expressions of the
     natural keys, so no join to the dimensions is needed to write it.
     """
-    lake = LakeLayout(root or default_root(spark, source_dir))
+    lake = LakeLayout(root or run_root(spark, source_dir))
     silver = CatalogBuild(spark, source_dir).silver
     tables = {
         "dim_ubicacion": (star.dim_location(silver), schemas.DIM_LOCATION),

@@ -1,6 +1,6 @@
 SELECT DISTINCT
-       ((year(fecha_local) * 10000 + month(fecha_local) * 100 + day(fecha_local)) * 100
-        + CASE WHEN hora_del_dia BETWEEN 0 AND 23 THEN hora_del_dia ELSE 99 END)::INTEGER AS id_tiempo,
+       (date_diff('day', DATE '0001-01-01', fecha_local) * 25
+        + CASE WHEN hora_del_dia BETWEEN 0 AND 23 THEN hora_del_dia + 1 ELSE 0 END)::INTEGER AS id_tiempo,
        fecha_local AS fecha, anio::SMALLINT AS anio, mes::TINYINT AS mes, dia::TINYINT AS dia,
        hora_del_dia::TINYINT AS hora_del_dia, dia_semana, estacion, decada::SMALLINT AS decada
 FROM silver

@@ -73,12 +73,15 @@ def register_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     counted through the registered name.
     """
     counts = []
+    # Full names, as a temporary view of the same name would otherwise be meant.
+    database = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
     for name, path in tables.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        table = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         if not path_exists(spark, path):
             continue
-        spark.catalog.createTable(name, path=path, source="parquet")
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas"))
+        spark.catalog.createTable(table, path=path, source="parquet")
+        counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas"))
     return _union_counts(spark, counts, "tabla")
 
 
