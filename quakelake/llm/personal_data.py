@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a run of the first characters, an @ and this host.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -31,9 +33,23 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def emails(text: str) -> list[tuple[int, int]]:
+    """Start and end of each address, looked for from its @, so that long runs of address characters are read once."""
+    spans, free, at = [], 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start, host = free + len(before.rstrip(MAILBOX)), MAIL_HOST.match(text, at + 1)
+        free = at + 1
+        if start < at and host:
+            spans.append((start, host.end()))
+            free = host.end()
+        at = text.find("@", free)
+    return spans
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """kind, start and end (exclusive) of every exact match, by kind and then start."""
-    spans = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    spans = [("email", *span) for span in emails(text)]
     spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
