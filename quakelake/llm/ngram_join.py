@@ -2,7 +2,9 @@
 
 A MinHash LSH forest: every tree orders the documents by a label of MinHash values. Documents that
 share a label prefix are neighbours; the prefix is shortened until pairs at the threshold
-are found with the target recall. Neighbours are then verified on their whole texts.
+are found with the target recall. Neighbours are then verified on their whole texts. Next
+neighbours come first, which joins most copies; then documents further apart under a shared
+prefix are compared, where they are not in one class yet.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from quakelake.llm.storage import new_folder, shared_folder
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH = 20, 8
+#: How far apart in a tree's order documents of different classes are still compared.
+REACH = 32
 #: Shingles whose MinHash values are worked out at once, to bound memory.
 AT_ONCE = 4096
 FACTORS = wordhash.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -99,17 +103,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     described = spark.read.parquet(path)
     sets = described.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "prefixes", "places")).alias("one"), F.count("*").alias("copies"))
     labels = sets.select("key", F.posexplode(F.arrays_zip("one.prefixes", "one.places")).alias("tree", "label"))
-    order = Window.partitionBy("tree", "label.prefixes").orderBy("label.places", "key")
-    pairs = labels.select("key", F.lead("key").over(order).alias("next")).where("next is not null")
-    pairs = pairs.select(F.least("key", "next").alias("a"), F.greatest("key", "next").alias("b")).distinct()
+    bucket = Window.partitionBy("tree", "label.prefixes")
+    order = bucket.orderBy("label.places", "key")
     firsts = sets.select(F.col("key").alias("of"), F.col("one.doc_id").alias("first"))
     texts = described.join(firsts, (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))).select("key", "text")
     measured = F.pandas_udf(lambda x, y: pd.Series([jaccard(a, b) for a, b in zip(x, y)], dtype=float), "double")
 
-    found = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = found.where(measured("text_a", "text_b") >= similarity).select("a", "b").distinct()
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("key", "next").alias("a"), F.greatest("key", "next").alias("b")).distinct()
+        found = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return found.where(measured("text_a", "text_b") >= similarity).select("a", "b").distinct().checkpoint()
+
     shared_folder(spark)
-    links = links.checkpoint()
+    near = verified(labels.select("key", F.lead("key").over(order).alias("next")).where("next is not null"))
+    rooted = labels.join(connect(near).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed = rooted.withColumn("least", F.min("root").over(bucket)).withColumn("greatest", F.max("root").over(bucket)).where("least < greatest")
+    ahead = mixed.select("key", "root", F.collect_list(F.struct("key", "root")).over(order.rowsBetween(2, REACH)).alias("ahead"))
+    further = ahead.select("key", F.explode(F.filter("ahead", lambda x: x["root"] != F.col("root"))).alias("other"))
+    links = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct()
     counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("linked"))
     nodes = sets.select("key", F.col("one.doc_id").alias("first"), "copies").join(connect(links).withColumnRenamed("node", "key"), "key", "left")
     nodes = nodes.join(counts, "key", "left").withColumn("root", F.coalesce("root", "key"))

@@ -175,6 +175,33 @@ def test_personal_data(spark):
     assert rows[20]["spans"] == rows[21]["spans"] == rows[22]["spans"] == ""
 
 
+def test_addresses_in_any_text():
+    # Invented runs of the characters that addresses and numbers are made of.
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    number = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    draw = random.Random(8)
+    for _ in range(5000):
+        text = "".join(draw.choice("aB1.@_- é@.") for _ in range(draw.randrange(30)))
+        assert personal_data.emails(text) == [m.span() for m in mail.finditer(text)]
+        text = "".join(draw.choice("12.. ") for _ in range(30))
+        assert [m.span() for m in personal_data.IP.finditer(text)] == [m.span() for m in number.finditer(text)]
+    assert personal_data.base_spans("a." * 500_000 + "@" + "1" * 500_000) == []
+
+
+def test_links_past_a_text_between(spark):
+    """Texts of one family, each with other words replaced: every pair that is alike enough is in one class."""
+    base, draw = _prose(900, 260).split(), random.Random(9)
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in draw.sample(range(len(words)), draw.choice([2, 4, 6, 9])):
+            words[at] = f"other{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rows = _by_id(ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    alike = [(a, b) for a in range(60) for b in range(a) if ngram_join.jaccard(texts[a], texts[b]) >= 0.8]
+    assert len(alike) > 100 and all(rows[a]["class_id"] == rows[b]["class_id"] for a, b in alike)
+
+
 def test_languages_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = language_id.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
