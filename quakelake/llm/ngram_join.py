@@ -98,15 +98,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Rows that share a doc_id are all returned; a row without doc_id never names a class.
     """
     spark = docs.sparkSession
-    path = new_folder(spark, "signatures")
-    docs.select("doc_id", "text", _describe(prefix_length(similarity))("text").alias("found")).select("doc_id", "text", "found.*").write.parquet(path)
-    described = spark.read.parquet(path)
-    sets = described.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "prefixes", "places")).alias("one"), F.count("*").alias("copies"))
+    path = new_folder(spark, "near-duplicates")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs.select("doc_id", "text_hash", _describe(prefix_length(similarity))("text").alias("found")).select("doc_id", "text_hash", "found.*").write.parquet(f"{path}/signatures")
+    described = spark.read.parquet(f"{path}/signatures")
+    sets = described.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "prefixes", "places")).alias("one"), F.count("*").alias("copies"))
     labels = sets.select("key", F.posexplode(F.arrays_zip("one.prefixes", "one.places")).alias("tree", "label"))
-    bucket = Window.partitionBy("tree", "label.prefixes")
-    order = bucket.orderBy("label.places", "key")
-    firsts = sets.select(F.col("key").alias("of"), F.col("one.doc_id").alias("first"))
-    texts = described.join(firsts, (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))).select("key", "text")
+    bucket = Window.partitionBy("tree", "prefix")
+    order = bucket.orderBy("place", "key")
+    labels = labels.select("key", "tree", F.col("label.prefixes").alias("prefix"), F.col("label.places").alias("place"))
+    labels = labels.withColumn("next", F.lead("key").over(order)).withColumn("previous", F.lag("key").over(order))
+    # Most documents share no prefix; only the others go on.
+    labels.where("next is not null or previous is not null").drop("previous").write.parquet(f"{path}/neighbours")
+    neighbours = spark.read.parquet(f"{path}/neighbours")
+    wanted = sets.join(neighbours.select("key").distinct(), "key").select("key", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"))
+    same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    docs.join(wanted, same).select("key", "text").write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
     measured = F.pandas_udf(lambda x, y: pd.Series([jaccard(a, b) for a, b in zip(x, y)], dtype=float), "double")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -115,12 +123,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return found.where(measured("text_a", "text_b") >= similarity).select("a", "b").distinct().checkpoint()
 
     shared_folder(spark)
-    near = verified(labels.select("key", F.lead("key").over(order).alias("next")).where("next is not null"))
-    rooted = labels.join(connect(near).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    near = verified(neighbours.where("next is not null"))
+    rooted = neighbours.drop("next").join(connect(near).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed = rooted.withColumn("least", F.min("root").over(bucket)).withColumn("greatest", F.max("root").over(bucket)).where("least < greatest")
     ahead = mixed.select("key", "root", F.collect_list(F.struct("key", "root")).over(order.rowsBetween(2, REACH)).alias("ahead"))
     further = ahead.select("key", F.explode(F.filter("ahead", lambda x: x["root"] != F.col("root"))).alias("other"))
-    links = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct()
+    links = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct().checkpoint()
     counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("linked"))
     nodes = sets.select("key", F.col("one.doc_id").alias("first"), "copies").join(connect(links).withColumnRenamed("node", "key"), "key", "left")
     nodes = nodes.join(counts, "key", "left").withColumn("root", F.coalesce("root", "key"))
