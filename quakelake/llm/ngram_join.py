@@ -3,8 +3,9 @@
 A MinHash LSH forest: every tree orders the documents by a label of MinHash values. Documents that
 share a label prefix are neighbours; the prefix is shortened until pairs at the threshold
 are found with the target recall. Neighbours are then verified on their whole texts. Next
-neighbours come first, which joins most copies; then documents further apart under a shared
-prefix are compared, where they are not in one class yet.
+neighbours come first, which joins most copies; then all other documents under a shared prefix
+are compared, where they are not in one class yet: pair by pair where few share it, else in
+blocks, so that no task and no table grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from quakelake.llm.storage import new_folder, shared_folder
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH = 20, 8
-#: How far apart in a tree's order documents of different classes are still compared.
-REACH = 32
+#: Up to so many documents under a shared prefix are compared pair by pair, more of them in blocks.
+FEW = 32
+#: About how many documents, and characters of them, a block holds.
+BLOCK, BLOCK_CHARS = 512, 1 << 23
 #: Shingles whose MinHash values are worked out at once, to bound memory.
 AT_ONCE = 4096
 FACTORS = wordhash.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -54,6 +57,39 @@ def jaccard(a: str, b: str) -> float:
     return common / max(1, len(x) + len(y) - common)
 
 
+def alike(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets of shingles on the left are similar enough to which on the right, as a matrix."""
+    one = left is right
+    values, counts = np.unique(np.concatenate(left), return_counts=True)
+    # Within one block, a shingle of a single text adds nothing but to that text's likeness to itself.
+    shared = values[counts > 1] if one else np.intersect1d(values, np.concatenate(right))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rows, found = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+        at = np.searchsorted(shared, found)
+        inside = np.append(shared, np.uint64(0))[at] == found
+        inside &= at < len(shared)
+        order = np.argsort(at[inside], kind="stable")
+        return rows[inside][order], at[inside][order]
+
+    def dense(sets: list[np.ndarray], rows: np.ndarray, at: np.ndarray, start: int) -> np.ndarray:
+        some = slice(*np.searchsorted(at, [start, start + AT_ONCE]))
+        held = np.zeros((len(sets), min(AT_ONCE, len(shared) - start)), np.float32)
+        held[rows[some], at[some] - start] = 1
+        return held
+
+    common, x = np.zeros((len(left), len(right))), places(left)
+    y = x if one else places(right)
+    for start in range(0, len(shared), AT_ONCE):
+        a = dense(left, *x, start)
+        common += a @ (a if one else dense(right, *y, start)).T
+    sizes = [np.array([len(x) for x in sets]) for sets in (left, right)]
+    found = common / np.maximum(1, sizes[0][:, None] + sizes[1] - common) >= similarity
+    if one:
+        np.fill_diagonal(found, True)
+    return found
+
+
 def _describe(length: int):
     @F.pandas_udf("key binary, prefixes array<long>, places array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -90,6 +126,51 @@ def connect(links: DataFrame) -> DataFrame:
         roots = after.select("node", "root")
 
 
+def pair_blocks(members: DataFrame, group: list[str]) -> DataFrame:
+    """Deal the members of each group (key, chars, crowd) to blocks, and repeat them for each pair of blocks, low and high.
+
+    Any two members meet in one pair of blocks, but for two of the crowd, which need no comparison.
+    """
+    crowd = F.col("crowd")
+    blocks = lambda which: F.ceil(F.greatest(F.count_if(which) / BLOCK, F.sum(F.when(which, F.col("chars"))) / BLOCK_CHARS)).cast("int")
+    dealt = members.join(members.groupBy(group).agg(blocks(crowd).alias("crowd_blocks"), blocks(~crowd).alias("blocks")), group)
+    own = lambda number: F.pmod(F.xxhash64("key"), F.col(number)).cast("int")
+    dealt = dealt.withColumn("block", F.when(crowd, -1 - own("crowd_blocks")).otherwise(own("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.when(crowd, 0).otherwise(-F.col("crowd_blocks")), F.col("blocks") - 1)))
+    return dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "crowd_blocks", "blocks")
+
+
+def _compared(rows: pd.DataFrame, similarity: float) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """The rows of the low and of the high block of a pair, and which are alike."""
+    low, high = (rows[rows["block"] == rows[side].iloc[0]] for side in ("low", "high"))
+    if not len(low) or not len(high):
+        return low, high, np.zeros((len(low), len(high)), bool)
+    left = [shingles(text) for text in low["text"]]
+    one = rows["low"].iloc[0] == rows["high"].iloc[0]
+    return low, high, alike(left, left if one else [shingles(text) for text in high["text"]], similarity)
+
+
+def _joined(similarity: float):
+    def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links from one text to all that it is joined to within a pair of blocks, directly or over others."""
+        low, high, found = _compared(rows, similarity)
+        x, y, links = low["key"].to_numpy(), high["key"].to_numpy(), []
+        free = found.any(axis=1)
+        while free.any():
+            first = int(free.argmax())
+            mine, theirs, new = np.zeros(len(x), bool), np.zeros(len(y), bool), np.arange(len(x)) == first
+            while new.any():
+                mine |= new
+                reached = found[new].any(axis=0) & ~theirs
+                theirs |= reached
+                new = found[:, reached].any(axis=1) & ~mine
+            free &= ~mine
+            links += [(x[first], key) for key in [*x[mine], *y[theirs]] if key != x[first]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return joined
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: class_id, the least doc_id of its class, and n_links, its verified links.
 
@@ -100,13 +181,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     spark = docs.sparkSession
     path = new_folder(spark, "near-duplicates")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    docs.select("doc_id", "text_hash", _describe(prefix_length(similarity))("text").alias("found")).select("doc_id", "text_hash", "found.*").write.parquet(f"{path}/signatures")
+    found = _describe(prefix_length(similarity))("text").alias("found")
+    docs.select("doc_id", "text_hash", F.length("text").alias("chars"), found).select("doc_id", "text_hash", "chars", "found.*").write.parquet(f"{path}/signatures")
     described = spark.read.parquet(f"{path}/signatures")
-    sets = described.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "prefixes", "places")).alias("one"), F.count("*").alias("copies"))
-    labels = sets.select("key", F.posexplode(F.arrays_zip("one.prefixes", "one.places")).alias("tree", "label"))
+    sets = described.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "chars", "prefixes", "places")).alias("one"), F.count("*").alias("copies"))
+    labels = sets.select("key", "one.chars", F.posexplode(F.arrays_zip("one.prefixes", "one.places")).alias("tree", "label"))
     bucket = Window.partitionBy("tree", "prefix")
     order = bucket.orderBy("place", "key")
-    labels = labels.select("key", "tree", F.col("label.prefixes").alias("prefix"), F.col("label.places").alias("place"))
+    labels = labels.select("key", "chars", "tree", F.col("label.prefixes").alias("prefix"), F.col("label.places").alias("place"))
     labels = labels.withColumn("next", F.lead("key").over(order)).withColumn("previous", F.lag("key").over(order))
     # Most documents share no prefix; only the others go on.
     labels.where("next is not null or previous is not null").drop("previous").write.parquet(f"{path}/neighbours")
@@ -125,11 +207,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared_folder(spark)
     near = verified(neighbours.where("next is not null"))
     rooted = neighbours.drop("next").join(connect(near).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed = rooted.withColumn("least", F.min("root").over(bucket)).withColumn("greatest", F.max("root").over(bucket)).where("least < greatest")
-    ahead = mixed.select("key", "root", F.collect_list(F.struct("key", "root")).over(order.rowsBetween(2, REACH)).alias("ahead"))
+    mixed = rooted.withColumn("least", F.min("root").over(bucket)).withColumn("greatest", F.max("root").over(bucket)).withColumn("n", F.count("*").over(bucket))
+    mixed = mixed.where("least < greatest").select("key", "chars", "tree", "prefix", "place", "root", "n").checkpoint()
+    ahead = mixed.where(F.col("n") <= FEW).select("key", "root", F.collect_list(F.struct("key", "root")).over(order.rowsBetween(2, FEW)).alias("ahead"))
     further = ahead.select("key", F.explode(F.filter("ahead", lambda x: x["root"] != F.col("root"))).alias("other"))
-    links = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct().checkpoint()
-    counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("linked"))
+    many, group = mixed.where(F.col("n") > FEW), ["tree", "prefix"]
+    largest = many.groupBy(group).agg(F.mode("root", True).alias("largest"))
+    many = many.join(largest, group).select("key", "chars", *group, (F.col("root") == F.col("largest")).alias("crowd"))
+    joined = pair_blocks(many, group).join(texts, "key").groupBy(*group, "low", "high").applyInPandas(_joined(similarity), "a binary, b binary")
+    pairs = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct().checkpoint()
+    links = pairs.union(joined)
+    counts = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("linked"))
     nodes = sets.select("key", F.col("one.doc_id").alias("first"), "copies").join(connect(links).withColumnRenamed("node", "key"), "key", "left")
     nodes = nodes.join(counts, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = nodes.groupBy("root").agg(F.min("first").alias("class_id"))

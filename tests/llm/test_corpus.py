@@ -202,6 +202,24 @@ def test_links_past_a_text_between(spark):
     assert len(alike) > 100 and all(rows[a]["class_id"] == rows[b]["class_id"] for a, b in alike)
 
 
+def test_pairs_among_many_that_are_nearly_alike(spark):
+    """Texts on one template, just too different to be linked, except that each has one partner."""
+    template = _prose(700, 219)
+    texts = [f"{template} {_prose(10_000 + i // 2, 11)} {_prose(20_000 + i, 20)}" for i in range(3000)]
+    assert ngram_join.jaccard(texts[0], texts[1]) > 0.8 > 0.79 > ngram_join.jaccard(texts[0], texts[2])
+    rows = _by_id(ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [i for i, r in rows.items() if r["class_id"] != i // 2 * 2] == []
+
+
+def test_likeness_of_blocks(monkeypatch):
+    monkeypatch.setattr(ngram_join, "AT_ONCE", 50)
+    texts = [" ".join(_prose(i % 5, 40).split()[: 30 + i]) for i in range(10)] + ["one", "two words"]
+    sets = [ngram_join.shingles(t) for t in texts]
+    for left, right in ((sets, sets), (sets[:5], sets[5:]), (sets[:1], sets[-1:])):
+        expected = [[len(set(x) & set(y)) / len(set(x) | set(y)) >= 0.8 for y in right] for x in left]
+        assert ngram_join.alike(left, right, 0.8).tolist() == expected
+
+
 def test_languages_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = language_id.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
