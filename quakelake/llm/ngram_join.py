@@ -171,10 +171,23 @@ def _joined(similarity: float):
     return joined
 
 
+def _counted(similarity: float):
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        """For each text of a pair of blocks, the documents of the other block that are alike."""
+        low, high, found = _compared(rows, similarity)
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            np.fill_diagonal(found, False)
+            return pd.DataFrame({"key": low["key"], "linked": found @ high["copies"].to_numpy()})
+        sides = (low["key"], found @ high["copies"].to_numpy()), (high["key"], found.T @ low["copies"].to_numpy())
+        return pd.concat([pd.DataFrame({"key": key, "linked": linked}) for key, linked in sides])
+
+    return counted
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: class_id, the least doc_id of its class, and n_links, its verified links.
+    """Per document: class_id, the least doc_id of its class, and n_links, how many others of the class are similar enough.
 
-    Texts with equal sets of shingles are collapsed first and count as linked to each other. Classes
+    Texts with equal sets of shingles are collapsed first; each of them counts as a link of its own. Classes
     join whatever is linked, directly or over others. A text without words is alone in its class.
     Rows that share a doc_id are all returned; a row without doc_id never names a class.
     """
@@ -215,13 +228,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     largest = many.groupBy(group).agg(F.mode("root", True).alias("largest"))
     many = many.join(largest, group).select("key", "chars", *group, (F.col("root") == F.col("largest")).alias("crowd"))
     joined = pair_blocks(many, group).join(texts, "key").groupBy(*group, "low", "high").applyInPandas(_joined(similarity), "a binary, b binary")
-    pairs = near.union(verified(further.select("key", F.col("other.key").alias("next")))).distinct().checkpoint()
-    links = pairs.union(joined)
-    counts = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("linked"))
-    nodes = sets.select("key", F.col("one.doc_id").alias("first"), "copies").join(connect(links).withColumnRenamed("node", "key"), "key", "left")
-    nodes = nodes.join(counts, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    classes = nodes.groupBy("root").agg(F.min("first").alias("class_id"))
-    members = nodes.join(classes, "root").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    links = near.union(verified(further.select("key", F.col("other.key").alias("next")))).union(joined)
+    nodes = sets.select("key", F.col("one.doc_id").alias("first"), "one.chars", "copies").join(connect(links).withColumnRenamed("node", "key"), "key", "left")
+    nodes = nodes.withColumn("root", F.coalesce("root", "key"))
+    classes = nodes.groupBy("root").agg(F.min("first").alias("class_id"), F.count("*").alias("n_texts"), F.sum("copies").alias("n_docs"))
+    nodes = nodes.join(classes, "root").checkpoint()
+    # One or two different texts are all linked; in larger classes some are joined only over others.
+    larger = nodes.where("n_texts > 2").select("key", "chars", "copies", "root", F.lit(False).alias("crowd"))
+    counts = pair_blocks(larger, ["root"]).join(texts, "key").groupBy("root", "low", "high").applyInPandas(_counted(similarity), "key binary, linked long")
+    counts = counts.groupBy("key").agg(F.sum("linked").alias("linked"))
+    n_links = F.when(F.col("n_texts") > 2, F.col("copies") - 1 + F.col("linked")).otherwise(F.col("n_docs") - 1)
+    members = nodes.join(counts, "key", "left").select("key", "class_id", n_links.alias("n_links"))
     return described.select("doc_id", "key").join(members, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -202,6 +202,22 @@ def test_links_past_a_text_between(spark):
     assert len(alike) > 100 and all(rows[a]["class_id"] == rows[b]["class_id"] for a, b in alike)
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    """A family of near copies, some of them there twice, over several blocks."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 40)
+    base, draw = _prose(901, 200).split(), random.Random(10)
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for at in draw.sample(range(len(words)), draw.choice([1, 2, 5])):
+            words[at] = f"other{i}"
+        texts += [" ".join(words)] * (1 + (i % 10 == 0))
+    rows = _by_id(ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    sets = [ngram_join.shingles(t) for t in texts]
+    links = ngram_join.alike(sets, sets, 0.8).sum(axis=1) - 1
+    assert links.max() > 80 and [rows[i]["n_links"] for i in range(len(texts))] == links.tolist()
+
+
 def test_pairs_among_many_that_are_nearly_alike(spark):
     """Texts on one template, just too different to be linked, except that each has one partner."""
     template = _prose(700, 219)
