@@ -22,8 +22,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
-#: A run that may be a credential, with the name and sign before it.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_])(?:([A-Za-z_]{2,20})(\s?[=:]\s?))?([A-Za-z0-9_+/-]{12,})")
+#: A run that may be a credential, with the name and sign before it; either may be in quotes.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_])(?:([A-Za-z_]{2,20})([\"']?\s?[=:]\s?[\"']?))?([A-Za-z0-9_+/-]{12,})")
 NAMES = {"password", "passwd", "pwd", "secret", "token", "key", "api_key", "apikey", "access_key", "auth"}
 PATTERNS = list(product((0, 1), repeat=3))
 
@@ -91,10 +91,12 @@ def vote_probabilities(counts: np.ndarray, steps: int = 100) -> np.ndarray:
 
 def train(x: np.ndarray, truth: np.ndarray, weight: np.ndarray, steps: int = 500) -> np.ndarray:
     """Weights of a logistic classifier for soft labels."""
-    w = np.zeros(x.shape[1])
+    w, weight = np.zeros(x.shape[1]), weight / max(weight.sum(), 1)
+    # The loss curves nowhere more than this, so no step overshoots.
+    step = np.linalg.inv((x.T * weight) @ x / 4 + 1e-4 * np.eye(len(w)))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-x @ w))
-        w += 2.0 * ((weight * (truth - p)) @ x / max(weight.sum(), 1) - 1e-4 * w)
+        w += step @ ((weight * (truth - p)) @ x - 1e-4 * w)
     return w
 
 

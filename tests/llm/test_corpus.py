@@ -175,6 +175,26 @@ def test_personal_data(spark):
     assert rows[20]["spans"] == rows[21]["spans"] == rows[22]["spans"] == ""
 
 
+def test_quoted_credentials_alone(spark):
+    # Invented credentials.
+    draw = random.Random(11)
+    values = [f"{draw.getrandbits(160):040x}" for _ in range(30)]
+    forms = ['token = "{}"', "SECRET='{}'", '{{"api_key": "{}"}}']
+    texts = [f"{_prose(i, 20)} {forms[i % 3].format(v)} {_prose(i, 9)}" for i, v in enumerate(values)]
+    for some in (texts, texts[::3]):
+        rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")).collect()
+        found = {r["doc_id"]: [some[r["doc_id"]][int(a) : int(b)] for k, a, b in (s.split(":") for s in r["spans"].split(",") if s) if k == "secret"] for r in rows}
+        assert found == {i: [v] for i, v in enumerate(values if some is texts else values[::3])}
+
+
+def test_classifier_reaches_its_optimum():
+    draw = personal_data.np.random.default_rng(3)
+    x, truth, weight = draw.random((8, 7)) * [1, 4, 1, 1, 1, 1, 1], draw.random(8), draw.integers(1, 1000, 8)
+    w = personal_data.train(x, truth, weight)
+    slope = (weight * (truth - 1 / (1 + personal_data.np.exp(-x @ w)))) @ x / weight.sum() - 1e-4 * w
+    assert abs(slope).max() < 1e-4
+
+
 def test_addresses_in_any_text():
     # Invented runs of the characters that addresses and numbers are made of.
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
