@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import decontaminate, host_reputation, language_id, ngram_join, passages, personal_data, quality_rules, source_mix, token_files
+from quakelake.llm import decontaminate, filter_audit, host_reputation, language_id, ngram_join, passages, personal_data, quality_rules, secret_scan, source_mix, token_files
 from quakelake.llm.storage import new_folder
 
 
@@ -62,3 +62,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones."""
     return passages.removal_report(_table(spark, folder, "documents"))
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language, in every order of them."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return secret_scan.secret_report(_table(spark, folder, "documents"))
