@@ -45,6 +45,14 @@ def zone_of(region: Column) -> Column:
     return F.coalesce(F.try_element_at(_literal_map(domain.ZONE_BY_REGION), region), F.lit(domain.UNKNOWN_ZONE))
 
 
+def great_circle_km(lat: Column, lon: Column, lat0: Column, lon0: Column, radius_km: float = domain.EARTH_RADIUS_KM) -> Column:
+    """Great-circle (haversine) distance between two points given in degrees."""
+    dphi = F.radians(lat - lat0)
+    dlmb = F.radians(lon - lon0)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(lat0)) * F.cos(F.radians(lat)) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
+
+
 def distance_km(
     lat: Column,
     lon: Column,
@@ -52,14 +60,8 @@ def distance_km(
     lon0: float = domain.ORIGIN_LON,
     radius_km: float = domain.EARTH_RADIUS_KM,
 ) -> Column:
-    """Great-circle (haversine) distance to (lat0, lon0), two decimals, ties to even."""
-    phi = F.radians(lat)
-    phi0 = F.radians(F.lit(lat0))
-    dphi = F.radians(lat - F.lit(lat0))
-    dlmb = F.radians(lon - F.lit(lon0))
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi0) * F.cos(phi) * F.pow(F.sin(dlmb / 2), 2)
-    d = F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
-    return F.rint(d * 100.0) / 100.0
+    """Great-circle distance to (lat0, lon0), two decimals, ties to even."""
+    return F.rint(great_circle_km(lat, lon, F.lit(lat0), F.lit(lon0), radius_km) * 100.0) / 100.0
 
 
 def unmapped_suffix(reference: Column) -> Column:

@@ -29,3 +29,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def deal_crowded(many: DataFrame, few: DataFrame, keys: list[str], parts: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a column ``share``, so that no key keeps one task busy alone.
+
+    Keys that hold more than one in ``parts`` rows of ``many`` are dealt over several shares;
+    each share gets a copy of the key's rows of ``few``. At most ``parts`` keys are that
+    crowded, so their list is broadcast. Join on the keys and on ``share``.
+    """
+    rows = max(many.count(), 1)
+    crowded = many.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * parts > rows)
+    crowded = F.broadcast(crowded.select(*keys, F.ceil(F.col("n") * parts / F.lit(rows)).cast("int").alias("shares")))
+    dealt = many.join(crowded, keys, "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64(*many.columns), "shares"), F.lit(0)).cast("int"))
+    copied = few.join(crowded, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)))
+    return dealt.drop("shares"), copied.drop("shares")

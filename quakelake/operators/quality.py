@@ -269,3 +269,31 @@ def state_code_drift(bronze: DataFrame, files: DataFrame) -> DataFrame:
         F.when(registros > 0, F.col("sin_estado") * 100.0 / registros).alias("pct_sin_estado"),
         F.coalesce(F.col("sufijos_distintos"), F.lit(0)).cast("bigint").alias("sufijos_distintos"),
     )
+
+
+def quality_by_delivery(typed: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivered file, what became of its records: rejected, duplicate, undated or kept in Silver.
+
+    ``typed`` holds every record with its source order. Records are counted per event key and
+    file, which reduces even a key with very many copies before the shuffle; the first file
+    of a key then keeps one record, and all others are duplicates.
+    """
+    ok = cleaning.in_bounds()
+    key = [F.when(ok, F.col(c)).alias(c) for c in schemas.EVENT_KEY]
+    per_file = typed.groupBy(ok.alias("ok"), *key, "_src_file", "_landed_at").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("ok", *schemas.EVENT_KEY).orderBy(F.col("_landed_at").asc_nulls_last(), "_src_file")
+    # Rejected records have no key here, so only valid ones go through the window.
+    first = per_file.where("ok").withColumn("first", (F.row_number().over(order) == 1).cast("int"))
+    dated = F.col("fecha_local").isNotNull()
+    valid = first.select(
+        F.col("_src_file").alias("file_name"),
+        F.col("n").alias("registros"),
+        (F.col("n") - F.col("first")).alias("duplicados"),
+        F.when(~dated, F.col("first")).alias("sin_fecha"),
+        F.when(dated, F.col("first")).alias("silver"),
+    )
+    rejected = per_file.where("not ok").select(F.col("_src_file").alias("file_name"), F.col("n").alias("registros"), F.col("n").alias("rechazados"))
+    known = files.select("file_name", "landed_at").unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
+    rows = known.unionByName(valid, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
+    counts = ["registros", "rechazados", "duplicados", "sin_fecha", "silver"]
+    return rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

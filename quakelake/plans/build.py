@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake import schemas
-from quakelake.lake import GOLD_TABLES, LakeLayout, run_timestamp
+from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
 from quakelake.operators import cleaning, enrich, ingest, marts
 from quakelake.sources import inputs, layers
 
@@ -88,6 +88,16 @@ class CatalogBuild:
         return marts.gold_monthly(self.silver)
 
 
+class StagedBuild(CatalogBuild):
+    """Layers over a Silver that is written once, for questions that read it more than once."""
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        path = LakeLayout(run_root(self.spark, self.source_dir)).silver
+        layers.write_partitioned(self.cleaned.silver, path, "anio")
+        return layers.read_layer(self.spark, path, schemas.SILVER)
+
+
 class CleanedLayers:
     """The cleaning stages between Bronze and Silver."""
 

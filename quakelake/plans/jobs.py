@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, run_root
-from quakelake.operators import enrich, explore, ingest, marts, quality, questions, requests, star
+from quakelake.operators import aftershocks, enrich, explore, heat, ingest, marts, quality, questions, requests, seismicity, star
 from quakelake.operators.explore import DashboardFilter
-from quakelake.plans.build import CatalogBuild
+from quakelake.plans.build import CatalogBuild, StagedBuild
 from quakelake.sources import layers
 
 
@@ -203,7 +203,7 @@ def known_date_events(spark: SparkSession, source_dir: str, build: CatalogBuild
 
 def filter_domain(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Year span, filter defaults and selectable regions."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.filter_domain(build.silver, build.gold_significant)
 
 
@@ -220,7 +220,7 @@ def filter_significant(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Significant events selected by the filter (defaults when none is given)."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.filter_significant(build.gold_significant, _resolve(build, f))
 
 
@@ -231,7 +231,7 @@ def filter_regional(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """State-year rows selected by the filter's years and regions."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.filter_regional(build.gold_regional, _resolve(build, f))
 
 
@@ -242,7 +242,7 @@ def filter_years(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Annual rows within the filter's year range."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.filter_years(build.gold_annual, _resolve(build, f))
 
 
@@ -283,7 +283,7 @@ def kpi_summary(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Headline figures of the filter."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     f = _resolve(build, f)
     return explore.kpi_summary(
         explore.filter_regional(build.gold_regional, f), explore.filter_significant(build.gold_significant, f)
@@ -297,7 +297,7 @@ def hourly_profile(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Events per hour with their true mean magnitude, for the selected years."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.hourly_profile(explore.filter_years(build.silver, _resolve(build, f)))
 
 
@@ -308,7 +308,7 @@ def season_share(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Events per season and their share, for the selected years."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.season_share(explore.filter_years(build.silver, _resolve(build, f)))
 
 
@@ -319,7 +319,7 @@ def hour_month_pivot(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Hour-by-month matrix of events with a known magnitude."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     return explore.hour_month_pivot(explore.filter_years(build.silver, _resolve(build, f)))
 
 
@@ -355,7 +355,7 @@ def region_risk(
 
 def magnitude_histogram(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Forty-bin histogram of every known magnitude in Silver."""
-    return explore.magnitude_histogram(spark, (build or CatalogBuild(spark, source_dir)).silver)
+    return explore.magnitude_histogram(spark, (build or StagedBuild(spark, source_dir)).silver)
 
 
 def map_grid(
@@ -385,7 +385,7 @@ def top_recent_states(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """The ten most active states in recent years within the filter."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     f = _resolve(build, f)
     return explore.top_recent_states(explore.filter_regional(build.gold_regional, f), f)
 
@@ -411,12 +411,36 @@ def map_markers(
     return explore.map_markers(filter_significant(spark, source_dir, f, build), cap)
 
 
+def heat_surface(
+    spark: SparkSession,
+    source_dir: str,
+    f: DashboardFilter | None = None,
+    build: CatalogBuild | None = None,
+) -> DataFrame:
+    """Magnitudes of the selected events spread over the map pixels around them."""
+    return heat.heat_surface(heat_points(spark, source_dir, f, build))
+
+
+# ---------------------------------------------------------------------------
+# Seismicity
+
+
+def aftershock_declustering(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Every event as an aftershock, with its main event, or as a main event."""
+    return aftershocks.decluster((build or StagedBuild(spark, source_dir)).silver)
+
+
+def frequency_magnitude_fit(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Completeness magnitude and Gutenberg-Richter values per region and decade."""
+    return seismicity.frequency_magnitude_fit((build or CatalogBuild(spark, source_dir)).silver)
+
+
 # ---------------------------------------------------------------------------
 # Every logged request at once
 
 
 def _request_inputs(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None):
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedBuild(spark, source_dir)
     span = build.silver.agg(F.min("anio").alias("lo"), F.max("anio").alias("hi")).first()
     lo, hi = (span["lo"], span["hi"]) if span and span["lo"] is not None else (0, -1)
     reqs = requests.distinct_requests(build.filters)
@@ -515,6 +539,12 @@ def magnitude_revisions(spark: SparkSession, source_dir: str, build: CatalogBuil
     return quality.magnitude_revisions((build or CatalogBuild(spark, source_dir)).cleaned.valid)
 
 
+def quality_by_delivery(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Per delivered file, how many of its records each cleaning step lost."""
+    build = build or CatalogBuild(spark, source_dir)
+    return quality.quality_by_delivery(build.cleaned.typed, build.files, build.lines)
+
+
 def silver_metrics(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Data-quality headline of Silver."""
     return quality.silver_metrics((build or CatalogBuild(spark, source_dir)).silver)
@@ -593,7 +623,7 @@ def fact_events(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 
 def _star_tables(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None):
-    silver = (build or CatalogBuild(spark, source_dir)).silver
+    silver = (build or StagedBuild(spark, source_dir)).silver
     return star.fact_events(silver), star.dim_location(silver), star.dim_time(silver), star.dim_magnitude_class(spark)
 
 
