@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import schemas
-from quakelake.lake import GOLD_TABLES, LakeLayout, run_root
+from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
 from quakelake.operators import aftershocks, enrich, explore, heat, ingest, marts, quality, questions, requests, seismicity, star
 from quakelake.operators.explore import DashboardFilter
 from quakelake.plans.build import CatalogBuild, StagedBuild
@@ -54,6 +54,13 @@ def bronze_ingest(spark: SparkSession, source_dir: str, root: str | None = None)
     return layers.read_layer(spark, lake.bronze, schemas.BRONZE)
 
 
+def ingest_csv_files(lines: DataFrame, root: str) -> DataFrame:
+    """Parse lines read from CSV files into Bronze under ``root``, partitioned by anio_evento, and return it."""
+    path = LakeLayout(root).bronze
+    layers.write_partitioned(ingest.bronze_records(lines, run_timestamp()), path, "anio_evento")
+    return layers.read_layer(lines.sparkSession, path, schemas.BRONZE)
+
+
 def silver_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write Silver (partitioned by anio) and the rejects table; return Silver."""
     lake = _layout(spark, source_dir, root)

@@ -70,7 +70,6 @@ def refresh_from_files(
     file's modification time; the publishing network and dataset id are
     given by the caller.
     """
-    raw = raw_files.read_raw_files(spark, paths)
     files = spark.read.format("binaryFile").load(paths).select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("path").alias("ruta"),
@@ -78,7 +77,7 @@ def refresh_from_files(
         F.lit(fuente).cast("string").alias("fuente"),
         F.lit(doi).cast("string").alias("doi"),
     )
-    build = CatalogBuild.from_frames(spark, raw_files.lines_from_files(raw), files, run_timestamp())
+    build = CatalogBuild.from_frames(spark, raw_files.read_catalog_csv(spark, paths), files, run_timestamp())
     return refresh_build(spark, build, LakeLayout(root))
 
 

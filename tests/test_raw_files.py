@@ -50,3 +50,27 @@ def test_refresh_from_files_matches_the_line_tables(spark, small_dir, scratch):
     assert counts["sismos_raw"] == build.bronze.count()
     assert counts["sismos_rechazados"] == build.rejects.count()
     assert counts["manifest"] == 4
+
+
+def test_lines_do_not_depend_on_how_files_are_split(spark, scratch):
+    """Lines of every length, blank ones and CRs, in files cut into splits of a few bytes."""
+    folder = os.path.join(scratch, "split-csv")
+    os.makedirs(folder)
+    files = {
+        "a b+c%20.csv": b"".join(b"%d \xe9\r" % i * (i % 7) + b"\n" for i in range(400)),
+        "no final line end.csv": b"one\n\n\r\nlast",
+        "one long line.csv": b"x" * 5000 + b"\ny\n",
+        "blank.csv": b"\n" * 300,
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    expected = sorted((n, i, x) for n, c in files.items() for i, x in enumerate(c.removesuffix(b"\n").split(b"\n") if c else [], 1))
+    for size in ("64", "1000", "128MB"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            lines = raw_files.read_catalog_csv(spark, folder)
+            assert sorted((r.file_name, r.line_no, bytes(r.line)) for r in lines.collect()) == expected
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
