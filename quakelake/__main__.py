@@ -37,7 +37,7 @@ def main(argv: list[str]) -> int:
         runs = incremental.ingest_pending(spark, argv[1], argv[2], per_batch)
         print(f"batches run: {runs}")
     elif command == "star":
-        refresh.publish_star(spark, argv[1], argv[2]).show(truncate=False)
+        refresh.star_schema_load(spark, argv[1], argv[2]).show(truncate=False)
     elif command == "question" and len(argv) >= 4:
         job = getattr(jobs, argv[1])
         job(spark, argv[2], build=PublishedBuild(spark, argv[2], LakeLayout(argv[3]))).show(50, truncate=False)

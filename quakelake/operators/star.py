@@ -25,9 +25,29 @@ def time_key(date: Column, hour: Column) -> Column:
     return (F.datediff(date, F.lit("0001-01-01").cast("date")) * 25 + slot).cast("int")
 
 
-def event_key(df_cols: list[str] = schemas.EVENT_KEY) -> Column:
-    """64-bit key of an event's natural key (date, time, latitude, longitude)."""
-    return F.xxhash64(F.lit("sismo"), *[F.col(c) for c in df_cols])
+def event_key() -> Column:
+    """64-bit key of an event's natural key (date, time, latitude, longitude).
+
+    A regular event, with a time of two-digit parts and coordinates of two decimals inside the
+    valid box, packs its natural key into a number from 0 up, so no two of them share a key.
+    Any other event has a negative number from a hash.
+    """
+    days = F.datediff("fecha_local", F.lit("1000-01-01").cast("date"))
+    part = lambda i: F.split("hora_local", ":")[i].try_cast("int")
+    second = part(0) * 3600 + part(1) * 60 + part(2)
+    steps = lambda name, least: F.rint((F.col(name) - least) * 100).cast("long")
+    north, east = steps("latitud", domain.LAT_MIN), steps("longitud", domain.LON_MIN)
+    # Each factor is the number of values that the part behind it can take.
+    packed = ((days.cast("long") * 86400 + second) * 2000 + north) * 4000 + east
+    exact = lambda name, least, n: F.col(name) == F.round(F.lit(least) + n / 100, 2)
+    regular = (
+        F.col("hora_local").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+        & F.col("fecha_local").between(F.lit("1000-01-01").cast("date"), F.lit("3999-12-31").cast("date"))
+        & north.between(0, 1999) & exact("latitud", domain.LAT_MIN, north)
+        & east.between(0, 3999) & exact("longitud", domain.LON_MIN, east)
+    )
+    hashed = F.xxhash64(F.lit("sismo"), *schemas.EVENT_KEY).bitwiseOR(F.lit(-(2**63)))
+    return F.when(F.coalesce(regular, F.lit(False)), packed).otherwise(hashed)
 
 
 def dim_location(silver: DataFrame) -> DataFrame:

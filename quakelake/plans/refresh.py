@@ -9,15 +9,18 @@ written Silver (with its year partitions) rather than re-deriving it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import schemas
-from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
+from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_root, run_timestamp
 from quakelake.operators import marts, star
-from quakelake.plans.build import CatalogBuild, CleanedLayers
+from quakelake.plans.build import CatalogBuild, CleanedLayers, StagedBuild
 from quakelake.sources import layers, raw_files
 from quakelake.sources.layers import run_together
+from quakelake.sources.versions import VersionedTables
 
 # Gold builders, their schemas and (a function giving) their stored order, by job name.
 GOLD_BUILDERS = {
@@ -159,28 +162,34 @@ def catalog_views(spark: SparkSession, source_dir: str, root: str | None = None)
     return register_catalog_views(spark, lake)
 
 
-def publish_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Write the four star-schema tables from Silver; one row per table with its row count.
+STAR_TABLES = {
+    "dim_ubicacion": schemas.DIM_LOCATION,
+    "dim_tiempo": schemas.DIM_TIME,
+    "dim_clasificacion_magnitud": schemas.DIM_MAGNITUDE_CLASS,
+    "fact_sismos": schemas.FACT_EVENTS,
+}
 
-    The dimensions and the fact table are built from the same Silver plan and
-    written concurrently; the fact table's keys are expressions of the
-    natural keys, so no join to the dimensions is needed to write it.
-    """
-    lake = LakeLayout(root or run_root(spark, source_dir))
-    silver = CatalogBuild(spark, source_dir).silver
-    tables = {
-        "dim_ubicacion": (star.dim_location(silver), schemas.DIM_LOCATION),
-        "dim_tiempo": (star.dim_time(silver), schemas.DIM_TIME),
-        "dim_clasificacion_magnitud": (star.dim_magnitude_class(spark), schemas.DIM_MAGNITUDE_CLASS),
-        "star_fact_sismos": (star.fact_events(silver), schemas.FACT_EVENTS),
-    }
 
-    def writer(name):
-        return lambda: layers.write_table(tables[name][0], lake.star(name))
+def load_star(silver: DataFrame, tables: VersionedTables) -> DataFrame:
+    """Write the four star-schema tables of a Silver, check their keys and make them current; the rows of each.
 
-    run_together(*[writer(name) for name in tables])
-    counts = [_count(spark, name, layers.read_layer(spark, lake.star(name), ddl)) for name, (_df, ddl) in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    The tables are written beside the current ones. If a key rule is broken in what was
+    written, the load fails and the old tables stay. The fact table's keys are expressions of
+    natural keys, so no join is needed to write it.
+    """
+    rows = {"dim_ubicacion": star.dim_location(silver), "dim_tiempo": star.dim_time(silver), "dim_clasificacion_magnitud": star.dim_magnitude_class(silver.sparkSession), "fact_sismos": star.fact_events(silver)}
+    written = dict(zip(rows, run_together(*[lambda n=n: tables.write(n, rows[n]) for n in rows])))
+    read = {name: tables.scan(written[name], ddl) for name, ddl in STAR_TABLES.items()}
+    rules = star.star_integrity(read["fact_sismos"], read["dim_ubicacion"], read["dim_tiempo"], read["dim_clasificacion_magnitud"])
+    broken = [f"{r['regla']}: {r['violaciones']}" for r in rules.where("violaciones > 0").collect()]
+    if broken:
+        raise ValueError(f"The star schema was not loaded, as its keys are broken ({', '.join(broken)})")
+    tables.publish(written)
+    counts = [_count(silver.sparkSession, name, df) for name, df in read.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def star_schema_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the whole star schema; one row per table with its row count."""
+    silver = StagedBuild(spark, source_dir).silver
+    return load_star(silver, VersionedTables(spark, root or f"{default_root(spark, source_dir)}/star"))

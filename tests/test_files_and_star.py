@@ -90,12 +90,12 @@ def test_star_keys_are_stable_across_builds(spark, small_dir):
     assert a.where(F.col("id_sismo").isNull()).count() == 0
 
 
-def test_publish_star_writes_four_tables(spark, small_dir, scratch):
-    counts = {r.tabla: r.filas for r in refresh.publish_star(spark, small_dir, os.path.join(scratch, "star-lake")).collect()}
+def test_star_load_writes_four_tables(spark, small_dir, scratch):
+    counts = {r.tabla: r.filas for r in refresh.star_schema_load(spark, small_dir, os.path.join(scratch, "star-lake")).collect()}
     silver = CatalogBuild(spark, small_dir).silver
     assert counts == {
         "dim_ubicacion": silver.select("referencia").distinct().count(),
         "dim_tiempo": silver.select("fecha_local", "hora_del_dia").distinct().count(),
         "dim_clasificacion_magnitud": 7,
-        "star_fact_sismos": silver.count(),
+        "fact_sismos": silver.count(),
     }
