@@ -21,8 +21,10 @@ TEXT_FILTERS = {
 REPEATED = "E"
 LETTERS = [*TEXT_FILTERS, REPEATED]
 BIT = {letter: 1 << i for i, letter in enumerate(LETTERS)}
-#: A text that is more than one in so many rows is spread over several tasks.
-COMMON = 1000
+#: Texts whose hash has more than one in so many rows are common, so at most so many are.
+COMMON = 100_000
+#: Copies of a common text are spread over tasks that take about one in so many rows each.
+SPREAD = 1000
 
 
 def text_failures() -> Column:
@@ -34,18 +36,20 @@ def text_failures() -> Column:
 def repeated_rows(texts: DataFrame) -> DataFrame:
     """Rows (doc_id, part, hash, text) whose text also stands in a row with a smaller doc_id.
 
-    A left-semi join of the table with its own different texts, each with its least doc_id.
-    Copies of a very common text are dealt over several tasks, to each of which the text
-    is sent; at most COMMON texts are that common, so their list is small enough to broadcast.
+    A left-semi join of the table with itself. A common text comes from the other side once,
+    with its least doc_id, and is sent to each of the tasks over which its copies are dealt;
+    the list of common hashes has a fixed bound and is broadcast.
     """
-    rows = texts.count()
-    shares = texts.groupBy("hash").agg(F.ceil(F.count(F.lit(1)) * COMMON / F.lit(max(rows, 1))).cast("int").alias("shares")).where("shares > 1")
-    spread = lambda table: table.join(F.broadcast(shares), "hash", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
-    copies = spread(texts).withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares").cast("int"))
-    firsts = texts.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
-    firsts = spread(firsts).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    earlier = (F.col("c.hash") == F.col("f.hash")) & (F.col("c.share") == F.col("f.share")) & (F.col("c.text") == F.col("f.text")) & (F.col("f.first_id") < F.col("c.doc_id"))
-    return copies.alias("c").join(firsts.alias("f"), earlier, "left_semi").select("doc_id", "part", "hash")
+    rows = max(texts.count(), 1)
+    copies = F.count(F.lit(1))
+    common = texts.groupBy("hash").agg(F.ceil(copies * SPREAD / F.lit(rows)).cast("int").alias("shares"), copies.alias("copies"))
+    common = F.broadcast(common.where((F.col("copies") > 1) & (F.col("copies") * COMMON > rows)).select("hash", "shares"))
+    dealt = texts.join(common, "hash", "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64("doc_id"), "shares"), F.lit(0)).cast("int"))
+    rare = texts.join(common, "hash", "left_anti").select("hash", "text", F.lit(0).alias("share"), F.col("doc_id").alias("other_id"))
+    firsts = texts.join(common, "hash").groupBy("hash", "text", "shares").agg(F.min("doc_id").alias("other_id"))
+    others = rare.unionByName(firsts.select("hash", "text", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "other_id"))
+    same = [F.col(f"mine.{c}") == F.col(f"other.{c}") for c in ("hash", "share", "text")]
+    return dealt.alias("mine").join(others.alias("other"), [*same, F.col("other_id") < F.col("doc_id")], "left_semi").select("doc_id", "part", "hash")
 
 
 def failure_sets(docs: DataFrame, labels: DataFrame, part: str) -> DataFrame:

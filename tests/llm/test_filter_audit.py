@@ -6,6 +6,8 @@ import random
 import re
 from itertools import permutations
 
+import pytest
+
 from quakelake.llm import filter_audit
 
 SCHEMA = "doc_id long, text string, lang string, hash string, bits int"
@@ -39,7 +41,9 @@ def _plain(rows: list, good: set, toxic: set) -> dict:
     return {k: (*v, shapley[k[0], k[1][k[2] - 1]]) for k, v in out.items()}
 
 
-def test_equals_applying_every_order(spark):
+@pytest.mark.parametrize("common", [filter_audit.COMMON, 5])
+def test_equals_applying_every_order(spark, monkeypatch, common):
+    monkeypatch.setattr(filter_audit, "COMMON", common)
     rows = [(i, t, ["en", "de", None][i % 3], "clash", 7) for i, t in enumerate(_texts())]
     labels = [(i, int(i % 4 == 0), int(i % 7 == 0)) for i in range(0, len(rows), 2)] + [(3, None, 1), (3, 1, None), (None, 1, 1), (9999, 1, 1)]
     good, toxic = ({r[0] for r in labels if r[k] == 1} for k in (1, 2))
