@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 WEIGHTS = (3, 1, 2)
 #: Average number of words in the blocks of all sources with the same number.
 BLOCK_WORDS = 1_000_000
+#: Blocks whose shards are broadcast at most, about 50 MB.
+SMALL = 500_000
 
 
 def target_words(sources: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -67,22 +69,27 @@ def plan_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     sized = sized.withColumn("block", F.pmod("place", F.lit(1 + words // BLOCK_WORDS)))
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     targets = target_words(blocks.groupBy("source").agg(F.sum("block_size").alias("source_size")))
-    line = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
-    placed = (
-        blocks.withColumn("before_block", F.sum("block_size").over(line) - F.col("block_size"))
-        .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("source").alias("of"), F.col("block").alias("b"), "before_block", "source_size", "target")
-    )
-    within = Window.partitionBy("source", "block").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("before_block") + F.col("in_block") - F.col("size") / 2
+    turn = F.xxhash64(F.lit(seed + 1), "block")
+    line = Window.partitionBy("source").orderBy(turn, "block")
     whole = F.floor(F.col("target") / F.col("source_size"))
-    more = (middle < F.col("target") - whole * F.col("source_size")).cast("long")
-    copies = F.when(F.col("size") > 0, whole + more).otherwise(0).cast("int")
-    return (
-        sized.withColumn("in_block", F.sum("size").over(within))
-        .join(placed, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("b")))
-        .select("doc", F.struct("size", "source_size", "target", copies.alias("copies"), "source", "block", "place").alias("mix"))
+    rest = F.col("target") - whole * F.col("source_size")
+    # The last block that a source's target reaches. Earlier ones are taken in full, later ones
+    # are not, so only the documents of this block need an order.
+    edges = (
+        blocks.withColumn("before", F.sum("block_size").over(line) - F.col("block_size"))
+        .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .groupBy("of", "source_size", "target")
+        .agg(F.max(F.when(F.col("before") < rest, F.struct("before", turn.alias("turn"), "block"))).alias("edge"))
     )
+    # A row per source.
+    placed = sized.join(F.broadcast(edges), F.col("source").eqNullSafe(F.col("of")))
+    own, last = F.struct(turn.alias("turn"), F.col("block")), F.struct("edge.turn", "edge.block")
+    at_edge = F.col("edge").isNotNull() & (own == last)
+    within = Window.partitionBy("source").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("edge.before") + F.sum("size").over(within) - F.col("size") / 2
+    parts = [placed.where(~at_edge).withColumn("more", F.col("edge").isNotNull() & (own < last)), placed.where(at_edge).withColumn("more", middle < rest)]
+    copies = F.when(F.col("size") > 0, whole + F.col("more").cast("long")).otherwise(0).cast("int")
+    return parts[0].unionByName(parts[1]).select("doc", F.struct("size", "source_size", "target", copies.alias("copies"), "source", "block", "place").alias("mix"))
 
 
 def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
@@ -102,6 +109,8 @@ def mix_sources(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
         .join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("of")))
         .select("of", F.col("block").alias("b"), F.col("copy").alias("c"), F.size(F.filter("ends", lambda e: e < F.col("rank"))).alias("shard"))
     )
+    if sum(r["count"] for r in counts) <= SMALL:
+        dealt = F.broadcast(dealt)
     same = F.col("mix.source").eqNullSafe(F.col("of")) & (F.col("mix.block") == F.col("b")) & (F.col("copy") == F.col("c"))
     # A shard is a range of the order, so that a large one spreads over several tasks.
     order = [F.col("shard"), F.xxhash64(F.lit(seed + 3), "mix.place", "copy")]
