@@ -7,19 +7,28 @@ touches and their neighbours, and updates the sums above them.
 
 from __future__ import annotations
 
+import os
 import re
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from quakelake.llm.token_files import load_tokenizer
+from tokenizers import Tokenizer
 
 #: Least number of characters in a piece.
 PIECE = 256
 CUT = re.compile(r"(?<=\S)(?=\s)")
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def pieces(text: str, size: int = PIECE) -> list[str]:
     found, start = [], 0
     while (cut := CUT.search(text, start + size)) is not None:
