@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.llm import wordhash
-from quakelake.llm.storage import shared_folder
+from quakelake.llm.storage import free_name, shared_folder
 
 MARKS = "n_words long, starts array<int>, ends array<int>, items array<string>"
 #: Benchmark text, in characters, that one broadcast holds; a larger benchmark is scanned block by block.
@@ -102,7 +102,7 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, marks:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, with their columns as they were."""
-    marks = "benchmark_marks_of_this_text"
+    marks = free_name(docs, "benchmark_marks")
     return mark_benchmark(docs, benchmark, size, marks).where(F.size(f"{marks}.starts") == 0).drop(marks)
 
 

@@ -2,11 +2,11 @@
 
 The model is trained with follow-the-regularised-leader under elastic-net penalties, on a
 bounded sample of labelled texts, and its probabilities are calibrated by a temperature.
+Document frequencies are counted over all texts that the sample is drawn from.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.llm.storage import free_name
 from quakelake.llm.wordhash import mix
 
 BITS = 15
 UNKNOWN = "und"
 #: Labelled documents that training takes at most, chosen by a hash of their text.
 SAMPLE = 3000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -55,19 +55,21 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; und and 0 for a text without any letter."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = self.probabilities(*self.features(text))
         return self.languages[int(p.argmax())], float(p.max())
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
+def inverse_frequencies(seen: np.ndarray, texts: int) -> np.ndarray:
+    """Weights of the hashed n-grams, from the number of texts that hold each."""
+    return np.log((1 + texts) / (1 + seen)) + 1
+
+
+def train(texts: list[str], labels: list[str], idf: np.ndarray, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
     """Fit on four fifths of the texts and calibrate on the rest. Without texts, the model knows no language."""
     languages = sorted(set(labels))
-    seen = np.zeros(1 << BITS)
-    for text in texts:
-        seen += ngram_counts(text) > 0
-    model = LanguageModel(languages, np.log((1 + len(texts)) / (1 + seen)) + 1, np.zeros((1 << BITS, len(languages))))
+    model = LanguageModel(languages, idf, np.zeros((1 << BITS, len(languages))))
     rows = [(*model.features(t), languages.index(y)) for t, y in zip(texts, labels)]
     kept = [r for i, r in enumerate(rows) if i % 5] or rows
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
@@ -92,10 +94,43 @@ def train(texts: list[str], labels: list[str], epochs: int = 3, alpha: float = 0
     return model
 
 
+def document_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many texts hold each hashed n-gram; every task adds up its own before they are shuffled."""
+
+    def count(batches):
+        seen = np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                seen += ngram_counts(text) > 0
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"gram": at, "texts": seen[at]})
+
+    rows = texts.select("text").mapInPandas(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    seen = np.zeros(1 << BITS)
+    for row in rows.collect():
+        seen[row["gram"]] = row["texts"]
+    return seen
+
+
+def training_sample(labelled: DataFrame, different: int, sample: int = SAMPLE) -> tuple[list[str], list[str]]:
+    """At most so many of the different texts with their languages, those with the least hashes.
+
+    Tasks keep only texts whose hash is low enough for about one and a half times the
+    sample, so what reaches the driver does not grow with the table or its tasks. A text
+    with several languages counts for the first of them.
+    """
+    key = F.xxhash64("text")
+    share = min(1.0, 1.5 * sample / max(different, 1))
+    low = labelled if share == 1 else labelled.where(key < int((share - 0.5) * 2**64))
+    rows = low.groupBy("text").agg(F.min("lang").alias("lang")).orderBy(key, "text").limit(sample).collect()
+    return [r["text"] for r in rows], [r["lang"] for r in rows]
+
+
 def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Train on text and lang of at most so many documents that have both."""
-    rows = docs.where("text is not null and lang is not null").select("text", "lang").orderBy(F.xxhash64("text"), "lang").limit(sample).collect()
-    return train([r["text"] for r in rows], [r["lang"] for r in rows])
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
+    texts, different = labelled.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64("text"))).first()
+    return train(*training_sample(labelled, different, sample), inverse_frequencies(document_frequencies(labelled), texts))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> Column:
@@ -116,7 +151,7 @@ def held_out() -> Column:
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents whose language is recognised with at least this probability, with their columns as they were."""
-    found = "language_of_this_text"
+    found = free_name(docs, "language_found")
     model = fit(docs.where(~held_out()))
     return docs.withColumn(found, identify(docs, model)).where((F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= least)).drop(found)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.llm import wordhash
-from quakelake.llm.storage import new_folder, shared_folder
+from quakelake.llm.storage import free_name, new_folder, shared_folder
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH = 20, 8
@@ -251,4 +251,5 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     classes = near_duplicates(docs, similarity)
     gone = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(gone.withColumnRenamed("doc_id", "id_of_copy"), F.col("doc_id") == F.col("id_of_copy"), "left_anti")
+    copy = free_name(docs, "id_of_copy")
+    return docs.join(gone.withColumnRenamed("doc_id", copy), F.col("doc_id") == F.col(copy), "left_anti")

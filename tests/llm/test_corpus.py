@@ -7,10 +7,12 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quakelake.llm import decontaminate, host_reputation, language_id, ngram_join, passages, personal_data, quality_rules, source_mix, token_counts, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, first string, window long"
@@ -117,7 +119,6 @@ def test_token_files(spark, docs, texts, scratch):
     path = os.path.join(scratch, "token-files")
     token_files.write_token_files(docs, path, TOKENIZER)
     tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
-    tokenizer.encode_special_tokens = True
     rows = sorted(token_files.token_digest(spark, path).collect(), key=lambda r: r["start"])
     for row, (_, text) in zip(rows, sorted([(-1, "no id here"), (0, texts[0]), *texts.items()], key=lambda x: x[0]), strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -126,6 +127,18 @@ def test_token_files(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 300)
+    tokenizer, draw = Tokenizer.from_file(TOKENIZER), random.Random(8)
+    pieces = ["<|startoftext|>", "<|endoftext|>", "it's", "'S", "\u0301", "e\u0301", "\u00a0", "\x85", "\x1c", "\u2003", " ", "\n", "\t", "\0", "ΟΔΟΣ", "İ", "7", "!?", "Word", "x" * 300, "<|STARTOFTEXT|>", "<|", "|>", "'", ",", "ll", "a", "B", "²", "\u200d", "-", "ß"]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(60))) for _ in range(3000)] + [None, "", " "]
+    encoder = token_files.WordEncoder(tokenizer.to_str(), 1)
+    for i in range(0, len(texts), 100):
+        ids, counts = encoder.encode(pa.array(texts[i : i + 100]))
+        assert ids.tolist() == [x for t in texts[i : i + 100] for x in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]]
+        assert counts.sum() == len(ids)
+
+
 def test_counts_follow_edits():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     count = lambda parts: [len(tokenizer.encode(p, add_special_tokens=False).ids) for p in parts]
@@ -262,6 +275,20 @@ def test_languages_on_held_out_documents(spark, small_dir):
     assert rows and sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
 
 
+def test_texts_without_letters_have_no_language(spark, small_dir):
+    model = language_id.fit(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    assert {model.predict(t) for t in ["² ½ 5", "Ⅷ", "", None, "_ 1"]} == {("und", 0.0)}
+
+
+def test_training_texts_are_different_and_few(spark):
+    texts = spark.range(4000).select(F.when(F.col("id") % 3 > 0, F.concat(F.lit("text "), "id")).otherwise("copied").alias("text"), F.lit("en").alias("lang"))
+    found, labels = language_id.training_sample(texts, 2667, 100)
+    assert len(set(found)) == len(found) == 100 == len(labels)
+    assert len(language_id.training_sample(texts, 2667, 5000)[0]) == 2667
+    seen = language_id.document_frequencies(texts)
+    assert seen.max() == 4000 and (seen == 1334).any()
+
+
 def test_odd_and_empty_tables(spark, docs, scratch):
     labels = spark.createDataFrame([(0, 1), (29, 0), (None, 1), (3, None)], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
@@ -280,3 +307,20 @@ def test_odd_and_empty_tables(spark, docs, scratch):
             assert result.count() == n
         for kept in (source_mix.mix_sources(table), ngram_join.keep_one_of_each(table), language_id.keep_identified(table), decontaminate.drop_contaminated(table, benchmark)):
             assert kept.columns == table.columns and kept.count() <= 2 * n
+
+
+def test_stages_keep_every_column(spark, small_dir):
+    """Columns named like those that the stages add for themselves come out unchanged."""
+    names = ["id_of_copy", "language_found", "benchmark_marks"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({n: F.lit(n) for n in names})
+    benchmark = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    for kept in (ngram_join.keep_one_of_each(docs), language_id.keep_identified(docs), decontaminate.drop_contaminated(docs, benchmark)):
+        assert kept.columns == docs.columns and [tuple(r) for r in kept.select(names).distinct().collect()] == [tuple(names)]
+
+
+def test_pipeline(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    files = corpus_pipeline.run(spark, small_dir)
+    rows = files.collect()
+    assert {r["doc_id"] for r in rows} <= {r["doc_id"] for r in docs.select("doc_id").collect()}
+    assert len({r["doc_id"] for r in rows}) > 0.5 * docs.count() and all(r["n_tokens"] > 1 for r in rows)
