@@ -26,7 +26,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """Write a mix of all sources in shards; how many words of each document it holds."""
     return source_mix.mix_report(_table(spark, folder, "documents"))
 
 

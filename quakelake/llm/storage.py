@@ -22,6 +22,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to a new folder and read from there, so that they are worked out once and outlive executors."""
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def free_name(table: DataFrame, name: str) -> str:
     """The name, or a longer one where the table has a column of that name already."""
     taken = {c.lower() for c in table.columns}

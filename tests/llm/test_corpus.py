@@ -110,6 +110,19 @@ def test_source_mix(spark, docs, texts):
     assert mixed.columns == many.columns and mixed.count() * 5 == sum(taken.values())
 
 
+def test_mix_meets_targets_with_uneven_documents(spark):
+    """Sizes from one word to 3,000: the last documents are chosen so that they fill what is left."""
+    rows = [(i, "w " * (1 + (i * i * 7919) % 97 * (30 if i % 40 == 0 else 1)), f"s{i % 5}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    source, taken, targets = {i: s for i, _, s in rows}, {}, {}
+    for r in source_mix.mix_report(docs).collect():
+        assert r["size"] == len(rows[r["doc_id"]][1].split()) and r["taken"] in (0, r["size"], 2 * r["size"])
+        s = source[r["doc_id"]]
+        taken[s], targets[s] = taken.get(s, 0) + r["taken"], r["target"]
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(len(t.split()) for _, t, _ in rows))
+    assert all(abs(taken[s] - targets[s]) <= 0.002 * targets[s] for s in targets), (taken, targets)
+
+
 def test_shard_quotas():
     quotas = source_mix.shard_quotas([500, 20, 0, 77], 7, 1)
     assert quotas.sum(axis=0).tolist() == [500, 20, 0, 77] and max(quotas.sum(axis=1)) - min(quotas.sum(axis=1)) <= 1
