@@ -10,13 +10,14 @@ cell per unit at or above its own magnitude.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake import domain, schemas
 from quakelake.functions.geo import great_circle_km
-from quakelake.operators.joins import deal_crowded
+from quakelake.operators.joins import broadcast_if_small, deal_crowded
 
 REPLICA, PRINCIPAL, UNCLASSIFIED = "replica", "principal", "sin clasificar"
 #: Magnitude from which the duration of a window follows its second formula.
@@ -66,12 +67,16 @@ def in_cells(events: DataFrame) -> DataFrame:
     return events.withColumns({"cell_t": cell("instante", 0), "cell_y": cell("latitud", 1), "cell_x": cell("longitud", 2)})
 
 
+def local_second(date: str, time: str) -> Column:
+    """Seconds since 1970 in local time of a date and a time of day."""
+    part = lambda i: F.split(time, ":")[i].try_cast("int")
+    return F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + part(0) * 3600 + part(1) * 60 + part(2)
+
+
 def timed_events(silver: DataFrame) -> DataFrame:
     """Events with a known time and magnitude class, with their second since 1970 in local time."""
-    part = lambda i: F.split("hora_local", ":")[i].try_cast("int")
-    second = F.datediff("fecha_local", F.lit("1970-01-01").cast("date")).cast("long") * 86400 + part(0) * 3600 + part(1) * 60 + part(2)
     known = (F.col("hora_del_dia") != -1) & (F.col("clasificacion_magnitud") != domain.NO_MAGNITUDE_CLASS)
-    return silver.where(known).select(*schemas.EVENT_KEY, "magnitud", second.alias("instante"))
+    return silver.where(known).select(*schemas.EVENT_KEY, "magnitud", local_second("fecha_local", "hora_local").alias("instante"))
 
 
 def main_events(silver: DataFrame) -> DataFrame:
@@ -109,3 +114,46 @@ def decluster(silver: DataFrame) -> DataFrame:
     kind = F.when(F.col("p").isNotNull(), REPLICA).when(F.col("known"), PRINCIPAL).otherwise(UNCLASSIFIED)
     names = {"fecha": "fecha_local", "hora": "hora_local", "latitud": "latitud", "longitud": "longitud", "magnitud": "magnitud"}
     return by_event.select(*schemas.EVENT_KEY, "magnitud", kind.alias("tipo"), *[F.col(f"p.{source}").alias(f"principal_{name}") for name, source in names.items()])
+
+
+def main_of_sequence(replicas: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each aftershock that has aftershocks itself (event): the main event of its whole sequence (root).
+
+    ``replicas`` has an event and the one it names (main), as structs. Each pass replaces the event named
+    by the one that that event names, which halves all chains; ``keep`` stores a pass and returns it.
+    Main events are stronger than their aftershocks, so no chain closes and a few passes are enough.
+    """
+    named = replicas.select(F.col("main").alias("event")).distinct()
+    links = keep(replicas.join(named, "event", "left_semi").select("event", F.col("main").alias("root")))
+    while True:
+        further = links.select(F.col("event").alias("root"), F.col("root").alias("next"))
+        stepped = keep(links.join(further, "root", "left").select("event", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        links = stepped.drop("moved")
+        if stepped.where("moved").isEmpty():
+            return links
+
+
+def sequences(declustered: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each main event with the size, duration and reach of its sequence, aftershocks of aftershocks included.
+
+    Only events that both are and have aftershocks take part in following the chains. ``keep`` stores
+    an intermediate table and returns it as read back.
+    """
+    names = {"fecha_local": "fecha", "hora_local": "hora", "latitud": "latitud", "longitud": "longitud", "magnitud": "magnitud"}
+    event = F.struct(*names).alias("event")
+    main = F.struct(*[F.col(f"principal_{source}").alias(name) for name, source in names.items()]).alias("main")
+    replicas = keep(declustered.where(F.col("tipo") == REPLICA).select(event, main))
+    roots = main_of_sequence(replicas, keep).withColumnRenamed("event", "main")
+    of_root = replicas.join(broadcast_if_small(roots), "main", "left").withColumn("direct", F.col("root").isNull()).withColumn("root", F.coalesce("root", "main"))
+    days = (local_second("event.fecha_local", "event.hora_local") - local_second("root.fecha_local", "root.hora_local")) / 86400
+    return (
+        of_root.groupBy("root")
+        .agg(
+            F.count(F.lit(1)).alias("replicas"),
+            F.count_if("direct").alias("replicas_directas"),
+            F.max("event.magnitud").alias("magnitud_replica"),
+            F.max(days).alias("duracion_dias"),
+            F.max(great_circle_km(F.col("event.latitud"), F.col("event.longitud"), F.col("root.latitud"), F.col("root.longitud"))).alias("distancia_max_km"),
+        )
+        .select("root.*", "replicas", "replicas_directas", "magnitud_replica", "duracion_dias", "distancia_max_km")
+    )

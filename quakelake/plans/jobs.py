@@ -13,12 +13,14 @@ the raw lines again, which is how they run against a large catalog.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
-from quakelake.operators import aftershocks, enrich, explore, heat, ingest, marts, quality, questions, requests, seismicity, star
+from quakelake.operators import aftershocks, enrich, explore, heat, history, ingest, marts, quality, questions, requests, seismicity, star
 from quakelake.operators.explore import DashboardFilter
 from quakelake.plans.build import CatalogBuild, StagedBuild
 from quakelake.sources import layers
@@ -437,6 +439,25 @@ def aftershock_declustering(spark: SparkSession, source_dir: str, build: Catalog
     return aftershocks.decluster((build or StagedBuild(spark, source_dir)).silver)
 
 
+def aftershock_sequences(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Whole aftershock sequences: each main event with the number, duration and reach of all that followed from it."""
+    root = run_root(spark, source_dir)
+    passes = itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{root}/sequences/pass-{next(passes)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return aftershocks.sequences(aftershock_declustering(spark, source_dir, build), keep)
+
+
+def event_version_history(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
+    """Every version of each event that the deliveries brought, with its period of validity."""
+    build = build or CatalogBuild(spark, source_dir)
+    return history.event_versions(build.cleaned.valid, build.files, ingest.redelivered_files(build.manifest, build.files))
+
+
 def frequency_magnitude_fit(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Completeness magnitude and Gutenberg-Richter values per region and decade."""
     return seismicity.frequency_magnitude_fit((build or CatalogBuild(spark, source_dir)).silver)

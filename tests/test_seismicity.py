@@ -84,3 +84,28 @@ def test_heat_adds_up_to_the_magnitudes(spark):
     surface = heat.heat_surface(points).collect()
     assert sum(r["intensidad"] for r in surface) == pytest.approx(17.5)
     assert heat.heat_surface(points.limit(0)).count() == 0
+
+
+def test_sequences_follow_chains_to_their_main_event(spark, tmp_path):
+    """Chains of up to nine steps, beside a main event with direct aftershocks only and an event without any."""
+    day = dt.date(2001, 5, 1)
+    event = lambda i, magnitude: (day + dt.timedelta(days=i), "06:00:00", 16.0 + i / 100, -98.0, magnitude)
+    chain = [event(i, 8.0 - i / 2) for i in range(10)]
+    star = [event(100 + i, 5.0 if i == 0 else 3.0) for i in range(4)]
+    rows = [(*chain[0], "principal", *[None] * 5), (*star[0], "principal", *[None] * 5), (*event(300, 4.0), "principal", *[None] * 5)]
+    rows += [(*b, "replica", *a) for a, b in zip(chain, chain[1:])] + [(*b, "replica", *star[0]) for b in star[1:]]
+    fields = "fecha{} date, hora{} string, latitud double, longitud double, magnitud double"
+    ddl = fields.format("_local", "_local") + ", tipo string, " + fields.format("", "").replace("fecha", "principal_fecha").replace("hora", "principal_hora").replace(" latitud", " principal_latitud").replace(" longitud", " principal_longitud").replace(" magnitud", " principal_magnitud")
+    passes = []
+
+    def keep(table):
+        passes.append(f"{tmp_path}/{len(passes)}")
+        table.write.parquet(passes[-1])
+        return spark.read.parquet(passes[-1])
+
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in aftershocks.sequences(spark.createDataFrame(rows, ddl), keep).collect()}
+    assert found == {
+        chain[0]: (9, 1, 7.5, 9.0, pytest.approx(_km(chain[0], chain[9]))),
+        star[0]: (3, 3, 3.0, 3.0, pytest.approx(_km(star[0], star[3]))),
+    }
+    assert len(passes) < 8
