@@ -169,7 +169,7 @@ def mix_report(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
     """
     docs, sizes = docs.select("doc_id", "text", "source"), document_sizes(docs, seed)
     shares, path = source_shares(sizes, seed), new_folder(docs.sparkSession, "mixed-shards")
-    _mixed(docs, sizes, shares, shards, seed).select("doc.*", "shard").write.partitionBy("shard").parquet(path)
+    _mixed(docs, sizes, shares, shards, seed).select("doc.*", "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     mixed = docs.sparkSession.read.schema("doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", text string, source string").parquet(path)
     held = mixed.select("doc_id", "source", word_count("text").alias("size"), F.lit(0).alias("rows"), F.lit(1).alias("copies"))
     both = held.unionByName(sizes.select("doc_id", "source", "size", F.lit(1).alias("rows"), F.lit(0).alias("copies")))
