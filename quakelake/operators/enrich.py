@@ -44,7 +44,11 @@ def add_calendar(df: DataFrame) -> DataFrame:
     return df.withColumns({"estacion": season_of(F.col("mes")), "decada": decade_of(F.col("anio"))})
 
 
+def derive(df: DataFrame) -> DataFrame:
+    """All Silver derivations beside the columns at hand."""
+    return add_calendar(add_magnitude_info(add_location(df)))
+
+
 def enrich(df: DataFrame) -> DataFrame:
     """All Silver derivations, returned in the Silver column order."""
-    df = add_calendar(add_magnitude_info(add_location(df)))
-    return schemas.conform(df, schemas.SILVER)
+    return schemas.conform(derive(df), schemas.SILVER)

@@ -9,7 +9,7 @@ name, so files with different column orders load alike.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake import domain
@@ -50,6 +50,11 @@ def _normalise_name(name):
     return F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), " ", "_")
 
 
+def header_names(text: Column) -> Column:
+    """The field names of a header line, in order."""
+    return F.transform(F.split(text, ","), _normalise_name)
+
+
 def header_layouts(text_lines: DataFrame) -> DataFrame:
     """Position of each catalog field in each file's header line.
 
@@ -58,10 +63,9 @@ def header_layouts(text_lines: DataFrame) -> DataFrame:
     column of that field, 0 when the header lacks it.  The work is done
     once per file, on the small side of the join with the records.
     """
-    names = F.transform(F.split("text", ","), _normalise_name)
     return (
         text_lines.where(F.col("line_no") == domain.HEADER_LINE_NO)
-        .select("file_name", names.alias("header"))
+        .select("file_name", header_names(F.col("text")).alias("header"))
         .dropDuplicates(["file_name"])
         .select(
             "file_name",
@@ -139,7 +143,11 @@ def spread_lines(lines: DataFrame) -> DataFrame:
 
 def bronze_records(lines: DataFrame, ingest_ts: str) -> DataFrame:
     """Bronze: every record of every file, all fields strings, with lineage."""
-    text = decode_lines(spread_lines(lines))
+    return records_of_text(decode_lines(spread_lines(lines)), ingest_ts)
+
+
+def records_of_text(text: DataFrame, ingest_ts: str) -> DataFrame:
+    """Bronze from lines that are decoded already."""
     records = parse_records(text, header_layouts(text))
     out = add_lineage(add_partition_year(records), ingest_ts)
     return out.select(

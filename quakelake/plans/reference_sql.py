@@ -50,6 +50,7 @@ def _placeholders() -> dict[str, str]:
     season_case = " ".join(f"WHEN month(fecha_local) IN ({', '.join(ms)}) THEN {_q(s)}" for s, ms in seasons.items())
     return {
         "{bind_fields}": ", ".join(f"vals[list_position(header, {_q(f)})] AS {f}" for f in fields),
+        "{field_names}": ", ".join(_q(f) for f in fields),
         "{null_fields}": ", ".join(f"CASE WHEN {f} IN ({tokens}) THEN NULL ELSE {f} END AS {f}" for f in fields),
         "{number_fields}": ",\n           ".join(
             f"CASE WHEN regexp_full_match(b.{raw}, '{NUMBER}') THEN TRY_CAST(b.{raw} AS DOUBLE) END AS {col}"
