@@ -134,8 +134,20 @@ def _rule(name: str, expected: DataFrame, expected_col: str, obtained: DataFrame
     return both.select(F.lit(name).alias("regla"), "esperado", "obtenido")
 
 
+def lost_records(typed: DataFrame) -> DataFrame:
+    """How many records may not reach Silver, as one number ``n``: rejected, repeated or undated ones.
+
+    It is worked out from the size of each event key's group, not from the rows that Silver kept.
+    """
+    ok = cleaning.in_bounds()
+    key = [F.when(ok, F.col(c)).alias(c) for c in schemas.EVENT_KEY]
+    groups = typed.groupBy(ok.alias("ok"), *key).agg(F.count(F.lit(1)).alias("n"))
+    one_is_kept = F.col("ok") & F.col("fecha_local").isNotNull()
+    return groups.agg(F.sum(F.col("n") - one_is_kept.cast("int")).alias("n"))
+
+
 def layer_reconciliation(
-    stages: DataFrame,
+    typed: DataFrame,
     silver: DataFrame,
     regional: DataFrame,
     temporal: DataFrame,
@@ -144,14 +156,9 @@ def layer_reconciliation(
     significant: DataFrame,
 ) -> DataFrame:
     """Check that layer counts add up; one row per rule with ok = (esperado = obtenido)."""
-    balance = stages.select(
-        F.lit("bronze_balance").alias("regla"),
-        F.col("bronze").alias("esperado"),
-        (F.col("rechazados") + F.col("duplicados") + F.col("sin_fecha") + F.col("silver")).alias("obtenido"),
-    )
     ones = silver.select(F.lit(1).alias("n"))
     rules = [
-        balance,
+        _rule("bronze_balance", typed.select(F.lit(1).alias("n")), "n", ones.unionByName(lost_records(typed)), "n"),
         _rule("regional_total", ones, "n", regional, "total_sismos"),
         _rule("temporal_total", ones, "n", temporal, "total_sismos"),
         _rule("annual_total", ones, "n", annual, "total_sismos"),

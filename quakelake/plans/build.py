@@ -98,6 +98,16 @@ class StagedBuild(CatalogBuild):
         return layers.read_layer(self.spark, path, schemas.SILVER)
 
 
+class StagedRecords(StagedBuild):
+    """Layers over a Bronze that is written once too, for jobs that go through the records more than once."""
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        path = LakeLayout(run_root(self.spark, self.source_dir)).bronze
+        layers.write_partitioned(ingest.bronze_records(self.lines, self.ingest_ts), path, "anio_evento")
+        return layers.read_layer(self.spark, path, schemas.BRONZE)
+
+
 class CleanedLayers:
     """The cleaning stages between Bronze and Silver."""
 

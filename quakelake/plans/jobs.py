@@ -22,7 +22,7 @@ from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, run_root, run_timestamp
 from quakelake.operators import aftershocks, enrich, explore, heat, history, ingest, marts, quality, questions, requests, seismicity, star
 from quakelake.operators.explore import DashboardFilter
-from quakelake.plans.build import CatalogBuild, StagedBuild
+from quakelake.plans.build import CatalogBuild, StagedBuild, StagedRecords
 from quakelake.sources import layers
 
 
@@ -66,9 +66,11 @@ def ingest_csv_files(lines: DataFrame, root: str) -> DataFrame:
 def silver_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write Silver (partitioned by anio) and the rejects table; return Silver."""
     lake = _layout(spark, source_dir, root)
-    build = CatalogBuild(spark, source_dir)
-    layers.write_partitioned(build.silver, lake.silver, "anio")
-    layers.write_table(build.rejects, lake.rejects)
+    cleaned = StagedRecords(spark, source_dir).cleaned
+    layers.run_together(
+        lambda: layers.write_partitioned(cleaned.silver, lake.silver, "anio"),
+        lambda: layers.write_table(cleaned.rejects, lake.rejects),
+    )
     return layers.read_layer(spark, lake.silver, schemas.SILVER)
 
 
@@ -82,13 +84,13 @@ def silver_rejects(spark: SparkSession, source_dir: str, root: str | None = None
 
 def stage_counts(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Records loaded, rejected, removed as duplicates, dropped undated and kept."""
-    c = (build or CatalogBuild(spark, source_dir)).cleaned
+    c = (build or StagedRecords(spark, source_dir)).cleaned
     return quality.stage_counts(c.typed, enrich.enrich(c.kept))
 
 
 def duplicate_audit(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Every valid record removed as a duplicate, with the earlier record kept instead."""
-    return (build or CatalogBuild(spark, source_dir)).cleaned.duplicates
+    return (build or StagedRecords(spark, source_dir)).cleaned.duplicates
 
 
 # ---------------------------------------------------------------------------
@@ -558,18 +560,18 @@ def state_code_drift(spark: SparkSession, source_dir: str, build: CatalogBuild |
 
 def delivery_lag(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per delivered file, kept events dated before the latest event of earlier deliveries."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedRecords(spark, source_dir)
     return quality.delivery_lag(build.cleaned.kept, build.files)
 
 
 def magnitude_revisions(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Events whose later deliveries revise the magnitude of the kept record."""
-    return quality.magnitude_revisions((build or CatalogBuild(spark, source_dir)).cleaned.valid)
+    return quality.magnitude_revisions((build or StagedRecords(spark, source_dir)).cleaned.valid)
 
 
 def quality_by_delivery(spark: SparkSession, source_dir: str, build: CatalogBuild | None = None) -> DataFrame:
     """Per delivered file, how many of its records each cleaning step lost."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedRecords(spark, source_dir)
     return quality.quality_by_delivery(build.cleaned.typed, build.files, build.lines)
 
 
@@ -598,7 +600,7 @@ def file_record_reconciliation(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Per file: expected records against blank lines, Bronze rows and rejects."""
-    build = build or CatalogBuild(spark, source_dir)
+    build = build or StagedRecords(spark, source_dir)
     return quality.file_record_reconciliation(ingest.decode_lines(build.lines), build.bronze, build.rejects)
 
 
@@ -608,11 +610,9 @@ def layer_reconciliation(
     build: CatalogBuild | None = None,
 ) -> DataFrame:
     """Check that Bronze, Silver and Gold counts add up."""
-    build = build or CatalogBuild(spark, source_dir)
-    c = build.cleaned
-    stages = quality.stage_counts(c.typed, enrich.enrich(c.kept))
+    build = build or StagedRecords(spark, source_dir)
     return quality.layer_reconciliation(
-        stages,
+        build.cleaned.typed,
         build.silver,
         build.gold_regional,
         build.gold_temporal,

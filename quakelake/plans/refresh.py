@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quakelake import schemas
 from quakelake.lake import GOLD_TABLES, LakeLayout, default_root, run_root, run_timestamp
 from quakelake.operators import marts, star
-from quakelake.plans.build import CatalogBuild, CleanedLayers, StagedBuild
+from quakelake.plans.build import CatalogBuild, CleanedLayers, StagedBuild, StagedRecords
 from quakelake.sources import layers, raw_files
 from quakelake.sources.layers import run_together
 from quakelake.sources.versions import VersionedTables
@@ -131,7 +131,7 @@ def register_gold_tables(spark: SparkSession, lake: LakeLayout) -> DataFrame:
 def gold_table_register(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish the Gold tables from the delivered files, then register them by name."""
     lake = LakeLayout(root or run_root(spark, source_dir))
-    publish_gold(CatalogBuild(spark, source_dir).silver, lake)
+    publish_gold(StagedBuild(spark, source_dir).silver, lake)
     return register_gold_tables(spark, lake)
 
 
@@ -156,7 +156,7 @@ def register_catalog_views(spark: SparkSession, lake: LakeLayout) -> DataFrame:
 def catalog_views(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish Silver and Gold from the delivered files, then expose them as views."""
     lake = LakeLayout(root or run_root(spark, source_dir))
-    build = CatalogBuild(spark, source_dir)
+    build = StagedRecords(spark, source_dir)
     silver = publish_silver(spark, build.bronze, build.files, lake)
     publish_gold(silver, lake)
     return register_catalog_views(spark, lake)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quakelake import schemas
 from quakelake.lake import LakeLayout
-from quakelake.operators import explore
+from quakelake.operators import explore, quality
 from quakelake.plans import jobs, refresh
 from quakelake.plans.build import CatalogBuild
 from quakelake.sources import layers
@@ -95,6 +95,26 @@ def test_no_pairwise_joins_or_python_in_query_plans(spark, small_dir):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
+# Jobs that go through the records several times read them from a Bronze written once.
+STAGED_JOBS = [
+    "stage_counts", "duplicate_audit", "delivery_lag", "magnitude_revisions", "quality_by_delivery",
+    "file_record_reconciliation", "layer_reconciliation",
+]
+
+
+def test_quality_jobs_do_not_parse_the_lines_again(spark, small_dir):
+    for name in STAGED_JOBS:
+        assert "from_csv" not in _optimized(getattr(jobs, name)(spark, small_dir)), name
+
+
+def test_a_layer_that_lost_rows_is_out_of_balance(spark, small_dir):
+    build = CatalogBuild(spark, small_dir)
+    golds = [build.gold_regional, build.gold_temporal, build.gold_annual, build.gold_monthly, build.gold_significant]
+    short = build.silver.where("not (anio = 2017 and mes = 9)")
+    found = {r["regla"]: r["ok"] for r in quality.layer_reconciliation(build.cleaned.typed, short, *golds).collect()}
+    assert not found["bronze_balance"] and found["significant_total"]
+
+
 def test_broadcast_bound_comes_from_the_session(spark, small_dir):
     def hinted() -> bool:
         analyzed = CatalogBuild(spark, small_dir).bronze._jdf.queryExecution().analyzed().toString()
