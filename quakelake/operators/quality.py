@@ -178,14 +178,14 @@ def magnitude_revisions(valid: DataFrame) -> DataFrame:
     key: the kept (first) record and the last delivered copy, how many
     copies there were and how many distinct magnitudes (missing counted as
     one value) they carry.  Only keys with more than one magnitude are
-    reported.  One aggregate with partial combining, so a key with very many
+    reported.  Undated records name no event and are left out.  One aggregate with partial combining, so a key with very many
     copies is reduced before the shuffle.
     """
     order = F.struct(
         F.col("_landed_at").isNull(), F.col("_landed_at"), F.col("_src_file"), F.col("_src_line")
     )
     record = F.struct(F.col("magnitud"), F.col("_src_file"), F.col("_src_line"))
-    per_key = valid.groupBy(*schemas.EVENT_KEY).agg(
+    per_key = cleaning.drop_undated(valid).groupBy(*schemas.EVENT_KEY).agg(
         F.min_by(record, order).alias("first"),
         F.max_by(record, order).alias("last"),
         F.count(F.lit(1)).alias("copias"),

@@ -3,7 +3,7 @@ WITH per_key AS (
            arg_min(struct_pack(m := magnitud, f := _src_file), rn) AS first_rec,
            arg_max(struct_pack(m := magnitud, f := _src_file), rn) AS last_rec,
            count(*) AS copias, count(DISTINCT coalesce(CAST(magnitud AS VARCHAR), '-')) AS magnitudes
-    FROM ranked GROUP BY fecha_local, hora_local, latitud, longitud
+    FROM ranked WHERE fecha_local IS NOT NULL GROUP BY fecha_local, hora_local, latitud, longitud
 )
 SELECT fecha_local, hora_local, latitud, longitud,
        first_rec.m AS magnitud_kept, first_rec.f AS kept_file,
