@@ -15,6 +15,9 @@ so the anti-join reads only the years the new batch touches.
 
 from __future__ import annotations
 
+import bisect
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ from quakelake.sources import inputs, layers
 from quakelake.sources.layers import run_together
 
 _KEY_YEAR = "anio_clave"
+#: Lines that a batch takes in when its number of files is not given; a longer file is a batch of its own.
+BATCH_LINES = 8_000_000
+#: Files that such a batch takes in at most.
+BATCH_FILES = 10_000
 
 # Partial aggregates of the state-by-year table, one row per group and batch.
 REGIONAL_PARTS = (
@@ -181,16 +188,25 @@ def ingest_pending(
     spark: SparkSession,
     source_dir: str,
     root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
+    batch_lines: int = BATCH_LINES,
 ) -> int:
-    """Ingest pending files batch by batch; returns the number of batches run."""
+    """Ingest pending files batch by batch; returns the number of batches run.
+
+    Each batch is compared with all events kept before it, so a backlog is taken in
+    few large batches: as many whole files as ``batch_lines`` hold, or ``files_per_batch``.
+    """
     files = inputs.read_catalog_files(spark, source_dir)
     lines = inputs.read_catalog_lines(spark, source_dir)
     catalog = IncrementalCatalog(spark, root, files)
+    sizes = None if files_per_batch else dict(lines.groupBy("file_name").count().collect())
     runs = 0
     while max_batches is None or runs < max_batches:
-        names = pending_files(catalog, files, files_per_batch)
+        names = pending_files(catalog, files, files_per_batch or BATCH_FILES)
+        if sizes is not None:
+            total = list(itertools.accumulate(sizes.get(name, 0) for name in names))
+            names = names[: max(1, bisect.bisect_right(total, batch_lines))]
         if not names:
             break
         catalog.process(lines.where(F.col("file_name").isin(names)), catalog.next_batch_id(), names=names)
@@ -198,10 +214,11 @@ def ingest_pending(
     return runs
 
 
-def incremental_ingest(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Bring Bronze, Silver and rejects up to date with every landed file; return Silver."""
     root = root or default_root(spark, source_dir)
     ingest_pending(spark, source_dir, root, files_per_batch)
     files = inputs.read_catalog_files(spark, source_dir)
     return IncrementalCatalog(spark, root, files).silver()
-
