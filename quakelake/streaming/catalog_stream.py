@@ -10,8 +10,9 @@ the first unfinished micro-batch; replaying it overwrites that batch's own
 outputs, so nothing is skipped or repeated.
 
 Ordering inside a micro-batch comes from the files' landing times, so a
-micro-batch may hold several files; ``max_files_per_trigger`` only bounds
-its size.
+micro-batch may hold several files.  Each one is compared with all events
+kept before it, so a backlog is taken in few large micro-batches, bounded by
+their bytes or, with ``max_files_per_trigger``, by their files.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from quakelake.lake import checkpoint_root, run_timestamp
 from quakelake.plans.incremental import IncrementalCatalog
 
 
+#: Bytes of landed drops in one micro-batch; a larger drop is a micro-batch of its own.
+BATCH_BYTES = 512 << 20
+
+
 @dataclass
 class StreamOutputs:
     """Final tables of a catalog stream, read from its committed batches."""
@@ -49,13 +54,10 @@ class StreamOutputs:
         return self.catalog.significant()
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of landed file drops, oldest first."""
-    return (
-        spark.readStream.schema(schemas.struct(schemas.CATALOG_LINES))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    bound = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schemas.struct(schemas.CATALOG_LINES)).option(*bound).parquet(landing_dir)
 
 
 def run_catalog_stream(
@@ -63,7 +65,7 @@ def run_catalog_stream(
     landing_dir: str,
     files: DataFrame,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str = "catalog",
 ) -> StreamOutputs:
     """Process every landed drop available now, then stop; returns the outputs.
@@ -76,8 +78,7 @@ def run_catalog_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is read by several jobs (headers, records, ledger), so it
-        # is kept for the duration of its processing; its size is bounded by
-        # max_files_per_trigger.
+        # is kept for the duration of its processing; its size is bounded.
         batch.persist()
         try:
             catalog.process(batch, int(batch_id), ingest_ts)

@@ -90,3 +90,26 @@ def test_earlier_keys_are_read_only_for_the_batch_years(spark, small_dir, scratc
     plan = kept._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: ")[1].split("]")[0]
     assert "isnotnull(anio_clave" in partition_filters and "(anio_clave" in partition_filters.replace("isnotnull(anio_clave", "")
+
+
+def test_a_backlog_is_taken_in_few_batches(spark, small_dir, scratch, expected):
+    files = inputs.read_catalog_files(spark, small_dir)
+    root = os.path.join(scratch, "incremental-backlog")
+    assert incremental.ingest_pending(spark, small_dir, root) == 1 < files.count()
+    catalog = incremental.IncrementalCatalog(spark, root, files)
+    assert _same(catalog.silver(), expected["silver"]) and _same(catalog.rejects(), expected["rejects"])
+    # With a bound below the size of any file, each is a batch of its own.
+    single = os.path.join(scratch, "incremental-single")
+    assert incremental.ingest_pending(spark, small_dir, single, max_batches=2, batch_lines=1) == 2
+    assert incremental.IncrementalCatalog(spark, single, files).ledger().count() == 2
+
+
+def test_a_landed_backlog_is_one_micro_batch(spark, small_dir, scratch, expected):
+    base = os.path.join(scratch, "stream-backlog")
+    files, lines = inputs.read_catalog_files(spark, small_dir), inputs.read_catalog_lines(spark, small_dir)
+    lines.repartition(files.count(), "file_name").write.partitionBy("file_name").parquet(os.path.join(base, "parts"))
+    for i, row in enumerate(files.orderBy("landed_at", "file_name").collect()):
+        spark.read.parquet(os.path.join(base, "parts", f"file_name={row.file_name}")).withColumn("file_name", F.lit(row.file_name)).coalesce(1).write.mode("append").parquet(os.path.join(base, "landing"))
+    out = run_catalog_stream(spark, os.path.join(base, "landing"), files, os.path.join(base, "lake"))
+    assert out.catalog.next_batch_id() == 1 and out.catalog.ledger().count() == files.count()
+    assert _same(out.gold_regional, expected["gold_regional"]) and _same(out.significant, expected["significant"])
