@@ -61,6 +61,22 @@ def test_compaction_keeps_rows_and_runs_once(spark, small_dir):
     assert tables.versions() == version and all(r["archivos_antes"] == r["archivos_despues"] for r in again)
 
 
+def test_waiting_batches_are_cleaned_together_and_published_one_by_one(spark, small_dir, tmp_path):
+    build = CatalogBuild(spark, small_dir)
+    catalog = deliveries.DeliveredCatalog(build, str(tmp_path / "files"), F.date_format("landed_at", "yyyyMMddHHmmssSSSSSS"))
+    tables = catalog.tables
+    catalog.take_in_records(catalog.names[:1])
+    catalog.take_in_records(catalog.names[1:])
+    assert len(tables.versions()) == len(catalog.names) == build.files.count()
+    # One write of Silver for each group of batches, not one for each batch.
+    assert len({folder.split("/batch=")[0] for folders in tables.files()[deliveries.SILVER].values() for folder in folders}) == 2
+    assert _rows(tables.read(deliveries.SILVER, schemas.SILVER)) == _rows(build.silver)
+    first = build.files.orderBy("landed_at").limit(1)
+    alone = CatalogBuild.from_frames(spark, build.lines.join(first.select("file_name"), "file_name", "left_semi"), first)
+    oldest = tables.files(back=len(catalog.names) - 1)
+    assert _rows(tables.scan(oldest[deliveries.SILVER], schemas.SILVER)) == _rows(alone.silver)
+
+
 def test_readers_see_whole_versions_only(spark, tmp_path):
     tables, other = (VersionedTables(spark, str(tmp_path / "v")) for _ in range(2))
     ddl = "anio int, x int"
