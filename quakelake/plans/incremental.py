@@ -32,6 +32,8 @@ _KEY_YEAR = "anio_clave"
 BATCH_LINES = 8_000_000
 #: Files that such a batch takes in at most.
 BATCH_FILES = 10_000
+#: Size of the row groups of written layers, so that several tasks can share the file of a busy year.
+ROW_GROUP_BYTES = 16 << 20
 
 # Partial aggregates of the state-by-year table, one row per group and batch.
 REGIONAL_PARTS = (
@@ -39,11 +41,8 @@ REGIONAL_PARTS = (
     "n_mag bigint, s_mag double, max_mag double, n_prof bigint, s_prof double, n5 bigint, n7 bigint"
 )
 
-_TYPED = (
-    "fecha_local date, hora_local string, fecha_utc date, hora_utc string, magnitud double, "
-    "latitud double, longitud double, profundidad_km double, referencia string, estatus string, "
-    "_raw_fecha string, _raw_hora string, _src_file string, _src_line bigint, _landed_at timestamp"
-)
+# Typed columns of the event key.
+_TYPED = "fecha_local date, hora_local string, latitud double, longitud double"
 
 
 class IncrementalCatalog:
@@ -108,14 +107,17 @@ class IncrementalCatalog:
 
     # -- processing one batch --------------------------------------------------
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, ddl: str, by: str | None = None) -> DataFrame:
-        """Replace one output of a batch and read it back with its declared schema."""
+    def _write(self, df: DataFrame, name: str, batch_id: int, ddl: str, by: str | None = None, grouped: bool = False) -> DataFrame:
+        """Replace one output of a batch and read it back with its declared schema.
+
+        Rows that are read from files of one value of ``by`` each are ``grouped`` and need no shuffle.
+        """
         target = f"{self.path(name)}/batch_id={batch_id}"
         df = schemas.conform(df, ddl)
-        writer = df.write.mode("overwrite")
-        if by:
-            writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
-        writer.parquet(target)
+        if by and not grouped:
+            df = df.hint("rebalance", by)
+        writer = df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
+        (writer.partitionBy(by) if by else writer).parquet(target)
         return schemas.conform(self.spark.read.schema(schemas.struct(ddl)).parquet(target), ddl)
 
     def process(self, lines: DataFrame, batch_id: int, ingest_ts: str | None = None, names: list[str] | None = None) -> None:
@@ -130,10 +132,11 @@ class IncrementalCatalog:
         typed = cleaning.with_source_order(cleaning.type_records(bronze), self.files)
         valid, rejected = cleaning.split_by_bounds(typed)
 
-        first = cleaning.keep_first(valid).withColumn(_KEY_YEAR, F.coalesce(F.year("fecha_local"), F.lit(-1)))
+        first = cleaning.drop_undated(cleaning.keep_first(valid)).withColumn(_KEY_YEAR, F.year("fecha_local"))
         # Only earlier keys of the years this batch touches can match; the years
         # (a few hundred values at most) become a partition filter on the kept keys.
-        years = [r[0] for r in first.select(_KEY_YEAR).distinct().collect()]
+        # Bronze is partitioned by the same year, so they are known without reading its records.
+        years = [r[0] for r in bronze.select("anio_evento").distinct().collect()]
         earlier = (
             self.committed("kept", _TYPED + f", {_KEY_YEAR} int", before=batch_id)
             .where(F.col(_KEY_YEAR).isin(years))
@@ -142,14 +145,14 @@ class IncrementalCatalog:
         same_key = [F.col(_KEY_YEAR) == F.col("_y")] + [
             F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in schemas.EVENT_KEY
         ]
-        new_kept = first.join(earlier, same_key, "left_anti")
-        _, kept = run_together(
+        new = first.join(earlier, same_key, "left_anti")
+        _, silver = run_together(
             lambda: self._write(cleaning.rejects_table(rejected), "rejects", batch_id, schemas.REJECTS),
-            lambda: self._write(new_kept, "kept", batch_id, _TYPED + f", {_KEY_YEAR} int", _KEY_YEAR),
+            lambda: self._write(enrich.enrich(new), "silver", batch_id, schemas.SILVER, "anio"),
         )
-
-        silver = self._write(enrich.enrich(cleaning.drop_undated(kept)), "silver", batch_id, schemas.SILVER, "anio")
+        keys = silver.select(*schemas.EVENT_KEY, F.col("anio").alias(_KEY_YEAR))
         run_together(
+            lambda: self._write(keys, "kept", batch_id, _TYPED + f", {_KEY_YEAR} int", _KEY_YEAR, grouped=True),
             lambda: self._write(regional_parts(silver), "gold_regional_parts", batch_id, REGIONAL_PARTS),
             lambda: self._write(marts.gold_significant(silver), "significant", batch_id, schemas.GOLD_SIGNIFICANT),
         )

@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from quakelake import schemas
 from quakelake.operators import ingest
 from quakelake.plans import incremental
 from quakelake.plans.build import CatalogBuild
@@ -113,3 +114,11 @@ def test_a_landed_backlog_is_one_micro_batch(spark, small_dir, scratch, expected
     out = run_catalog_stream(spark, os.path.join(base, "landing"), files, os.path.join(base, "lake"))
     assert out.catalog.next_batch_id() == 1 and out.catalog.ledger().count() == files.count()
     assert _same(out.gold_regional, expected["gold_regional"]) and _same(out.significant, expected["significant"])
+
+
+def test_only_the_keys_of_events_are_kept_beside_silver(spark, small_dir, scratch):
+    root = os.path.join(scratch, "incremental-keys")
+    incremental.ingest_pending(spark, small_dir, root)
+    kept = spark.read.parquet(os.path.join(root, "incremental", "kept"))
+    silver = incremental.IncrementalCatalog(spark, root, inputs.read_catalog_files(spark, small_dir)).silver()
+    assert set(kept.columns) == {*schemas.EVENT_KEY, "anio_clave", "batch_id"} and kept.count() == silver.count()
