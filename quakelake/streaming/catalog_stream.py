@@ -29,6 +29,8 @@ from quakelake.plans.incremental import IncrementalCatalog
 
 #: Bytes of landed drops in one micro-batch; a larger drop is a micro-batch of its own.
 BATCH_BYTES = 512 << 20
+#: Tasks for each core over which the lines of a micro-batch are dealt.
+TASKS_PER_CORE = 3
 
 
 @dataclass
@@ -78,8 +80,9 @@ def run_catalog_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is read by several jobs (headers, records, ledger), so it
-        # is kept for the duration of its processing; its size is bounded.
-        batch.persist()
+        # is kept for the duration of its processing; its size is bounded. Its lines
+        # are dealt out evenly, as a single drop may hold most of them.
+        batch = batch.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "file_name", "line_no").persist()
         try:
             catalog.process(batch, int(batch_id), ingest_ts)
         finally:

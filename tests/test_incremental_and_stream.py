@@ -116,6 +116,14 @@ def test_a_landed_backlog_is_one_micro_batch(spark, small_dir, scratch, expected
     assert _same(out.gold_regional, expected["gold_regional"]) and _same(out.significant, expected["significant"])
 
 
+def test_lines_of_a_single_drop_are_dealt_over_all_cores(spark, small_dir, scratch, monkeypatch):
+    base, seen = os.path.join(scratch, "stream-single-drop"), []
+    inputs.read_catalog_lines(spark, small_dir).coalesce(1).write.parquet(os.path.join(base, "landing"))
+    monkeypatch.setattr(incremental.IncrementalCatalog, "process", lambda self, lines, *_: seen.append(lines.groupBy(F.spark_partition_id()).count().count()))
+    run_catalog_stream(spark, os.path.join(base, "landing"), inputs.read_catalog_files(spark, small_dir), os.path.join(base, "lake"))
+    assert len(seen) == 1 and seen[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_only_the_keys_of_events_are_kept_beside_silver(spark, small_dir, scratch):
     root = os.path.join(scratch, "incremental-keys")
     incremental.ingest_pending(spark, small_dir, root)
