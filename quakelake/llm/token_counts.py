@@ -2,7 +2,8 @@
 
 A text is cut where a word ends and white space begins, where no token can reach across. Segment
 trees hold the characters and tokens of the pieces; an edit encodes only the pieces it
-touches and their neighbours, and updates the sums above them.
+touches and their neighbours, and updates the sums above them. The tokens of a piece are those
+of its words, which are remembered, as most words come again and again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from tokenizers import Tokenizer
 #: Least number of characters in a piece.
 PIECE = 256
 CUT = re.compile(r"(?<=\S)(?=\s)")
+#: Between two words of a piece; only white space on which every tokenizer agrees.
+WORD_CUT = re.compile(r"(?<=\S)(?=[ \t-\r])")
+#: Words whose token counts a worker remembers, and the length of the longest, to bound memory. The first ones hold all common words.
+KNOWN_WORDS, LONGEST_KNOWN = 300_000, 64
 
 
 @lru_cache(maxsize=2)
@@ -29,6 +34,31 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class WordCounter:
+    """Token counts of texts from the counts of their words, each of which is encoded once as far as it is remembered."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        self.known: dict[str, int] = {}
+
+    def __call__(self, parts: list[str]) -> list[int]:
+        words = [WORD_CUT.split(part) for part in parts]
+        known = self.known
+        new = list({w for some in words for w in some if w not in known})
+        if not new:
+            return [sum(map(known.__getitem__, some)) for some in words]
+        found = dict(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        counts = [sum(known[w] if w in known else found[w] for w in some) for some in words]
+        if len(known) < KNOWN_WORDS:
+            known.update((w, n) for w, n in found.items() if len(w) <= LONGEST_KNOWN)
+        return counts
+
+
+@lru_cache(maxsize=1)
+def word_counter(definition: str) -> WordCounter:
+    return WordCounter(definition)
+
+
 def pieces(text: str, size: int = PIECE) -> list[str]:
     found, start = [], 0
     while (cut := CUT.search(text, start + size)) is not None:
@@ -106,11 +136,7 @@ def recount(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, n_tokens_after long, n_chars_encoded long")
     def count(texts: pd.Series, edits: pd.Series) -> pd.DataFrame:
-        tokenizer, rows = load_tokenizer(shared.value), []
-
-        def lengths(parts: list[str]) -> list[int]:
-            return [len(e.ids) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
+        lengths, rows = word_counter(shared.value), []
         for text, changes in zip(texts, edits):
             counted = CountedText(text or "", lengths)
             before = counted.n_tokens

@@ -167,6 +167,22 @@ def test_counts_follow_edits():
             assert "".join(counted.pieces) == text and counted.n_tokens == count([text])[0]
 
 
+def test_token_counts_encode_a_word_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        counter = token_counts.WordCounter(f.read())
+    texts = [_prose(5, 300), "don't  stop\r\n\t now!\x1c ?  é\x85e ", " \n", "", "x" * 500, _prose(5, 300)]
+    plain, encoded = counter.tokenizer, []
+
+    class Recorded:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return plain.encode_batch_fast(words, **options)
+
+    counter.tokenizer = Recorded()
+    assert [counter([text])[0] for text in texts] == [len(plain.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert len(encoded) == len(set(encoded)) < 320
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.Example.NET/en/1?x", "https://example.net/de/", "http://example.com/de/1", "http://x.org/fr/#a", "http://bad.test/a", "http://good.test/a", "http://net", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
