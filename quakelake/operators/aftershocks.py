@@ -1,10 +1,9 @@
 """Aftershocks and their main events, by windows of distance and time that grow with magnitude.
 
 Finding the main event of each aftershock is a join on ranges. Space and time are cut into
-cells once per unit of magnitude, as large as the widest window of that unit. A main event
-then lies in the cell of its aftershocks or in a neighbouring one: it is sent to the cells
-around its own, which are few because strong events are rare, and every event looks in one
-cell per unit at or above its own magnitude.
+cells, shorter ones where events crowd. An event is sent to its own cell and, as a possible
+main event, to the others that its windows reach; these are few, as strong events are rare
+and weak ones have small windows. Each cell is then searched from its strongest event on.
 """
 
 from __future__ import annotations
@@ -12,108 +11,90 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake import domain, schemas
 from quakelake.functions.geo import great_circle_km
-from quakelake.operators.joins import broadcast_if_small, deal_crowded
+from quakelake.operators import windows
+from quakelake.operators.joins import broadcast_if_small
+
+cloudpickle.register_pickle_by_value(windows)
 
 REPLICA, PRINCIPAL, UNCLASSIFIED = "replica", "principal", "sin clasificar"
-#: Magnitude from which the duration of a window follows its second formula.
-LONG_WINDOW_MAGNITUDE = 6.5
 KM_PER_DEGREE = math.pi * domain.EARTH_RADIUS_KM / 180
+#: Cells are one degree wide and so many seconds long.
+CELL_SECONDS = 120 * 86400
+#: Events that are searched together, about; cells with more are cut into shorter ones.
+EVENTS_TOGETHER = 20_000
+WITH_MAIN_EVENT = (
+    "fecha_local date, hora_local string, latitud double, longitud double, magnitud double, "
+    "principal_fecha date, principal_hora string, principal_latitud double, principal_longitud double, principal_magnitud double"
+)
 
 
-def window_km(magnitude):
-    """Radius within which an event of this magnitude has aftershocks; for a number or a column."""
-    return 10 ** (0.1238 * magnitude + 0.983) if isinstance(magnitude, float) else F.pow(F.lit(10.0), magnitude * 0.1238 + 0.983)
-
-
-def short_window_days(magnitude):
-    return 10 ** (0.5409 * magnitude - 0.547) if isinstance(magnitude, float) else F.pow(F.lit(10.0), magnitude * 0.5409 - 0.547)
+def window_seconds(magnitude: Column) -> Column:
+    """Whole seconds that cover the time in which an event of this magnitude has aftershocks."""
+    days = F.when(magnitude >= windows.LONG_WINDOW_MAGNITUDE, windows.long_window_days(magnitude)).otherwise(windows.short_window_days(magnitude))
+    return F.floor(days * 86400) + 1
 
 
-def long_window_days(magnitude):
-    return 10 ** (0.032 * magnitude + 2.7389) if isinstance(magnitude, float) else F.pow(F.lit(10.0), magnitude * 0.032 + 2.7389)
+def local_second(date: str, time: str) -> Column:
+    """Seconds since 1970 in local time of a date and a time of day."""
+    part = lambda i: F.split(time, ":")[i].try_cast("int")
+    return F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + part(0) * 3600 + part(1) * 60 + part(2)
 
 
-def window_days(magnitude: Column) -> Column:
-    """Days during which an event of this magnitude has aftershocks."""
-    return F.when(magnitude >= LONG_WINDOW_MAGNITUDE, long_window_days(magnitude)).otherwise(short_window_days(magnitude))
+def known_events(silver: DataFrame) -> DataFrame:
+    """Key and magnitude of each event, whether its time and magnitude class are known, and its second since 1970 in local time."""
+    known = (F.col("hora_del_dia") != -1) & (F.col("clasificacion_magnitud") != domain.NO_MAGNITUDE_CLASS)
+    return silver.select(*schemas.EVENT_KEY, "magnitud", F.coalesce(known, F.lit(False)).alias("known"), local_second("fecha_local", "hora_local").alias("instante"))
 
 
-def cell_sizes() -> list[tuple[float, float, float]]:
-    """Seconds, degrees of latitude and of longitude that cover every window of each unit of magnitude.
+def in_cells(events: DataFrame) -> DataFrame:
+    """Events once for each cell that their windows reach; ``own`` marks the cell in which they lie.
 
     Degrees of longitude are measured at the valid latitude that is furthest from the equator.
     """
+    own = {"cell_t": F.floor(F.col("instante") / CELL_SECONDS), "cell_y": F.floor("latitud"), "cell_x": F.floor("longitud")}
+    crowded = events.groupBy(*[cell.alias(name) for name, cell in own.items()]).agg(F.ceil(F.count(F.lit(1)) / EVENTS_TOGETHER).alias("parts")).where("parts > 1")
     widest = math.cos(math.radians(max(abs(domain.LAT_MIN), abs(domain.LAT_MAX)) + 2))
-    sizes = []
-    for unit in range(int(domain.MAGNITUDE_CLASSES[-1][2])):
-        days = short_window_days(min(unit + 1.0, LONG_WINDOW_MAGNITUDE))
-        if unit + 1 > LONG_WINDOW_MAGNITUDE:
-            days = max(days if unit < LONG_WINDOW_MAGNITUDE else 0, long_window_days(unit + 1.0))
-        degrees = 1.01 * window_km(unit + 1.0) / KM_PER_DEGREE
-        sizes.append((1.01 * 86400 * days, degrees, degrees / widest))
-    return sizes
-
-
-def in_cells(events: DataFrame) -> DataFrame:
-    """Events with a unit of magnitude, each with the cell in which it lies at that unit's size."""
-    sizes = F.array(*[F.array(*map(F.lit, s)) for s in cell_sizes()])
-    size = F.element_at(sizes, F.col("unit") + 1)
-    cell = lambda value, i: F.floor(F.col(value) / size[i]).cast("long")
-    return events.withColumns({"cell_t": cell("instante", 0), "cell_y": cell("latitud", 1), "cell_x": cell("longitud", 2)})
-
-
-def local_second(date: str, time: str) -> Column:
-    """Seconds since 1970 in local time of a date and a time of day."""
-    part = lambda i: F.split(time, ":")[i].try_cast("int")
-    return F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + part(0) * 3600 + part(1) * 60 + part(2)
-
-
-def timed_events(silver: DataFrame) -> DataFrame:
-    """Events with a known time and magnitude class, with their second since 1970 in local time."""
-    known = (F.col("hora_del_dia") != -1) & (F.col("clasificacion_magnitud") != domain.NO_MAGNITUDE_CLASS)
-    return silver.where(known).select(*schemas.EVENT_KEY, "magnitud", local_second("fecha_local", "hora_local").alias("instante"))
+    degrees = windows.window_km(F.col("magnitud")) * (1.01 / KM_PER_DEGREE)
+    until = F.col("instante") + window_seconds(F.col("magnitud"))
+    cells = lambda low, high: F.explode(F.sequence(F.floor(low), F.floor(high)))
+    reached = (
+        events.withColumn("cell_t", cells(F.col("instante") / CELL_SECONDS, until / CELL_SECONDS))
+        .withColumn("cell_y", cells(F.col("latitud") - degrees, F.col("latitud") + degrees))
+        .withColumn("cell_x", cells(F.col("longitud") - degrees / widest, F.col("longitud") + degrees / widest))
+        .join(F.broadcast(crowded), list(own), "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+    )
+    part = lambda second: F.floor((second - F.col("cell_t") * CELL_SECONDS) * F.col("parts") / CELL_SECONDS)
+    first = F.greatest(part(F.col("instante")), F.lit(0))
+    cut = reached.withColumn("part", F.explode(F.sequence(first, F.least(part(until), F.col("parts") - 1))))
+    lies = (F.col("part") == part(F.col("instante"))) & (F.col("cell_t") == own["cell_t"]) & (F.col("cell_y") == own["cell_y"]) & (F.col("cell_x") == own["cell_x"])
+    return cut.select(*schemas.EVENT_KEY, "magnitud", "instante", lies.alias("own"), F.xxhash64(*own, "part").alias("cell"))
 
 
-def main_events(silver: DataFrame) -> DataFrame:
-    """Each aftershock's key with the strongest event (principal) in whose windows it lies.
+def with_main_events(events: DataFrame) -> DataFrame:
+    """Each event with the strongest event (principal) in whose windows it lies, or with nulls.
 
     Equal magnitudes go to the earliest event, then the lowest latitude, longitude and time text.
     """
-    events = timed_events(silver)
-    unit = F.floor("magnitud").cast("int")
-    units = F.sequence(unit, F.lit(len(cell_sizes()) - 1))
-    after = in_cells(events.withColumn("unit", F.explode(units)))
-    around = lambda name, least: F.explode(F.transform(F.sequence(F.lit(least), F.lit(1)), lambda step: F.col(name) + step))
-    main = in_cells(events.withColumn("unit", unit))
-    # Aftershocks come later, so only the next cell in time can hold them besides the own one.
-    for name, least in (("cell_t", 0), ("cell_y", -1), ("cell_x", -1)):
-        main = main.withColumn(name, around(name, least))
-    cell = ["unit", "cell_t", "cell_y", "cell_x"]
-    after, main = deal_crowded(after, main, cell)
-    main = main.select(*[F.col(c).alias(f"p_{c}") for c in (*cell, "share")], F.struct((-F.col("magnitud")).alias("minus"), "instante", "latitud", "longitud", "hora_local", "fecha_local", "magnitud").alias("principal"))
-    p = F.col("principal")
-    later = F.col("instante") - p["instante"]
-    same_cell = [F.col(c) == F.col(f"p_{c}") for c in (*cell, "share")]
-    # The cheap comparisons come first; the distance is only worked out for what passes them.
-    inside = (p["magnitud"] > F.col("magnitud")) & (later >= 0) & (later <= window_days(p["magnitud"]) * 86400)
-    near = great_circle_km(F.col("latitud"), F.col("longitud"), p["latitud"], p["longitud"]) <= window_km(p["magnitud"])
-    pairs = after.join(main, [*same_cell, inside & near])
-    return pairs.groupBy(*schemas.EVENT_KEY).agg(F.min("principal").alias("principal"))
+    groups = events.count() // EVENTS_TOGETHER + 1
+    search = lambda rows: windows.name_main_events(rows, domain.EARTH_RADIUS_KM)
+    return in_cells(events).groupBy(F.pmod("cell", F.lit(groups)).alias("group")).applyInArrow(search, WITH_MAIN_EVENT)
 
 
 def decluster(silver: DataFrame) -> DataFrame:
     """Every event as an aftershock (replica) with its main event, as a main event (principal) or as not classified."""
-    known = (F.col("hora_del_dia") != -1) & (F.col("clasificacion_magnitud") != domain.NO_MAGNITUDE_CLASS)
-    rows = silver.select(*schemas.EVENT_KEY, "magnitud", known.alias("known")).unionByName(main_events(silver), allowMissingColumns=True)
-    by_event = rows.groupBy(*schemas.EVENT_KEY).agg(F.max("magnitud").alias("magnitud"), F.max("known").alias("known"), F.min("principal").alias("p"))
-    kind = F.when(F.col("p").isNotNull(), REPLICA).when(F.col("known"), PRINCIPAL).otherwise(UNCLASSIFIED)
-    names = {"fecha": "fecha_local", "hora": "hora_local", "latitud": "latitud", "longitud": "longitud", "magnitud": "magnitud"}
-    return by_event.select(*schemas.EVENT_KEY, "magnitud", kind.alias("tipo"), *[F.col(f"p.{source}").alias(f"principal_{name}") for name, source in names.items()])
+    events = known_events(silver)
+    placed = F.col("known") & F.col("instante").isNotNull() & F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
+    searched = with_main_events(events.where(placed).drop("known")).withColumn("known", F.lit(True))
+    rows = searched.unionByName(events.where(~placed).drop("instante"), allowMissingColumns=True)
+    kind = F.when(F.col("principal_magnitud").isNotNull(), REPLICA).when(F.col("known"), PRINCIPAL).otherwise(UNCLASSIFIED)
+    return rows.select(*schemas.EVENT_KEY, "magnitud", kind.alias("tipo"), *[f"principal_{name}" for name in ("fecha", "hora", "latitud", "longitud", "magnitud")])
 
 
 def main_of_sequence(replicas: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:

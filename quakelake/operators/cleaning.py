@@ -57,8 +57,12 @@ def in_bounds(
 
 
 def split_by_bounds(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) rows of the bounds check; a missing value rejects."""
-    flagged = typed.withColumn("_ok", in_bounds())
+    """(valid, rejected) rows of the bounds check; a missing value rejects.
+
+    As an exploded array of one, the check reads the typed values. A plain condition would be
+    moved down to where the lines are split, and would read every text several times more.
+    """
+    flagged = typed.select("*", F.explode(F.array(in_bounds())).alias("_ok"))
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quakelake.operators import aftershocks, heat, joins, seismicity
+from quakelake.operators import aftershocks, heat, joins, seismicity, windows
 from quakelake.operators.enrich import enrich
 
 
@@ -40,7 +40,7 @@ def _plain(rows):
     return found
 
 
-def test_main_events_equal_a_search_over_all_pairs(spark):
+def _mixed_events():
     """A dense swarm beside scattered events, with equal magnitudes, equal instants and odd values."""
     draw = random.Random(6)
     rows = set()
@@ -51,12 +51,27 @@ def test_main_events_equal_a_search_over_all_pairs(spark):
         place = (round(16 + draw.random() * 0.3, 2), round(-98 + draw.random() * 0.3, 2)) if swarm else (draw.choice([14.0, 33.0, 24.5]) + 0.0, round(-119 + draw.random() * 33, 2))
         rows.add((day, time, *place, draw.choice([0.0, 2.1, 2.2, 3.0, 3.5, 4.9, 6.4, 6.5, 7.9, 9.9, -0.4, 10.3, None])))
     rows |= {(dt.date(2001, 5, 2), "sin hora", 16.1, -98.1, 3.0), (dt.date(2001, 5, 2), None, 16.1, -98.1, 3.0)}
-    rows = list({r[:4]: r for r in rows}.values())
+    return list({r[:4]: r for r in rows}.values())
+
+
+def test_main_events_equal_a_search_over_all_pairs(spark):
+    rows = _mixed_events()
     found = {tuple(r)[:4]: tuple(r)[5:] for r in aftershocks.decluster(_silver(spark, rows)).collect()}
     expected = _plain(rows)
     assert found == expected and {v[0] for v in expected.values()} == {"replica", "principal", "sin clasificar"}
 
 
+def test_crowded_cells_are_cut_and_searched_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(aftershocks, "EVENTS_TOGETHER", 20)
+    monkeypatch.setattr(windows, "PAIRS", 50)
+    steady = [(dt.date(2005, 1, 1) + dt.timedelta(days=i // 4), f"{i % 4}:0:0", 20.5, -100.5, 1.0 + i % 3) for i in range(400)]
+    rows = _mixed_events() + steady
+    silver = _silver(spark, rows)
+    cells = aftershocks.in_cells(aftershocks.known_events(silver).where("known and latitud = 20.5").drop("known")).where("own").groupBy("cell").count()
+    assert cells.agg(F.sum("count"), F.max("count") < 60).first() == (400, True)
+    assert {tuple(r)[:4]: tuple(r)[5:] for r in aftershocks.decluster(silver).collect()} == _plain(rows)
+
+
 def test_crowded_keys_are_dealt_over_shares(spark):
     many = spark.range(5000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
     few = spark.range(5000).select(F.col("id").alias("k"), (-F.col("id")).alias("other"))
