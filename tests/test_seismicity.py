@@ -72,6 +72,14 @@ def test_crowded_cells_are_cut_and_searched_in_steps(spark, monkeypatch):
     assert {tuple(r)[:4]: tuple(r)[5:] for r in aftershocks.decluster(silver).collect()} == _plain(rows)
 
 
+def test_weak_events_are_sent_to_few_cells(spark):
+    draw = random.Random(3)
+    day = lambda: dt.date(1990, 1, 1) + dt.timedelta(days=draw.randrange(9000))
+    rows = [(day(), "6:0:0", draw.uniform(14, 33), draw.uniform(-119, -86), 7.5 if i < 3 else draw.uniform(1, 3)) for i in range(600)]
+    sent = aftershocks.in_cells(aftershocks.known_events(_silver(spark, rows)).drop("known"))
+    assert sent.count() < 3 * len(rows) and sent.where("own").count() == len(rows)
+
+
 def test_crowded_keys_are_dealt_over_shares(spark):
     many = spark.range(5000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
     few = spark.range(5000).select(F.col("id").alias("k"), (-F.col("id")).alias("other"))
