@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelake import schemas
-from quakelake.operators import star
+from quakelake.operators import cleaning, star
 from quakelake.plans import deliveries, refresh
 from quakelake.plans.build import CatalogBuild
 from quakelake.sources.versions import VersionedTables
@@ -77,6 +77,23 @@ def test_waiting_batches_are_cleaned_together_and_published_one_by_one(spark, sm
     assert _rows(tables.scan(oldest[deliveries.SILVER], schemas.SILVER)) == _rows(alone.silver)
 
 
+def test_new_events_are_told_from_known_ones_without_a_table_between(spark, small_dir, tmp_path):
+    catalog = deliveries.DeliveredCatalog(CatalogBuild(spark, small_dir), str(tmp_path / "direct"), deliveries.delivery_month())
+    for month in catalog.names[:2]:
+        catalog.take_in(month)
+    assert {p.name for p in (tmp_path / "direct" / "data").iterdir()} == set(catalog.tables.files())
+
+
+def test_first_rows_of_unknown_keys_are_kept(spark):
+    """Made-up rows with null keys, zeros of either sign and copies."""
+    rows = [(None, 1, "b"), (None, 1, "a"), (0.0, 2, "a"), (-0.0, 2, "b"), (1.5, 3, "b"), (1.5, None, "a"), (1.5, 3, "a")]
+    valid = spark.createDataFrame(rows, "x double, y int, _src_file string").withColumns({"_landed_at": F.lit(None).cast("timestamp"), "_src_line": F.lit(1)})
+    known = spark.createDataFrame([(None, 1), (0.0, 2), (7.0, 7), (7.0, 7)], "x double, y int")
+    keep = lambda held: sorted(tuple(r)[:3] for r in cleaning.keep_new(valid, held, ["x", "y"]).fillna(-9).select("x", "y", "_src_file").collect())
+    assert keep(known) == [(1.5, -9, "a"), (1.5, 3, "a")]
+    assert keep(known.limit(0)) == [(-9.0, 1, "a"), (0.0, 2, "a"), (1.5, -9, "a"), (1.5, 3, "a")]
+
+
 def test_readers_see_whole_versions_only(spark, tmp_path):
     tables, other = (VersionedTables(spark, str(tmp_path / "v")) for _ in range(2))
     ddl = "anio int, x int"
