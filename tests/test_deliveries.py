@@ -84,6 +84,21 @@ def test_new_events_are_told_from_known_ones_without_a_table_between(spark, smal
     assert {p.name for p in (tmp_path / "direct" / "data").iterdir()} == set(catalog.tables.files())
 
 
+def test_a_month_reads_the_events_before_it_only_to_tell_which_are_new(spark, small_dir, tmp_path, monkeypatch):
+    catalog = deliveries.DeliveredCatalog(CatalogBuild(spark, small_dir), str(tmp_path / "once"), deliveries.delivery_month())
+    catalog.take_in(catalog.names[0])
+    earlier = {folder for folders in _names(catalog.tables, deliveries.SILVER).values() for folder in folders}
+    scan, found = catalog.tables.scan, []
+
+    def counted(parts, ddl):
+        found.append(any(folder in earlier for folders in parts.values() for folder in folders))
+        return scan(parts, ddl)
+
+    monkeypatch.setattr(catalog.tables, "scan", counted)
+    catalog.take_in(catalog.names[1])
+    assert sum(found) == 1
+
+
 def test_first_rows_of_unknown_keys_are_kept(spark):
     """Made-up rows with null keys, zeros of either sign and copies."""
     rows = [(None, 1, "b"), (None, 1, "a"), (0.0, 2, "a"), (-0.0, 2, "b"), (1.5, 3, "b"), (1.5, None, "a"), (1.5, 3, "a")]
